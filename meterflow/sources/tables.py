@@ -37,3 +37,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a table as Parquet and return it read back (which also cuts the lineage)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
+        df.sparkSession.read.parquet(path).select(*df.columns)

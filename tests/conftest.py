@@ -51,10 +51,8 @@ def duck(tables_path: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -63,7 +61,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+    # Non-float values sort by their text, floats numerically (NaN last).
+    def part(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, float):
+            return (1, v, "")
+        if v == ("nan",):
+            return (2, 0.0, "")
+        return (3, 0.0, repr(v))
+    return tuple(part(v) for v in row)
 
 
 def rows_of_spark(df):

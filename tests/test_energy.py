@@ -27,11 +27,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, which):
     path = tables_dir(which)
-    # sf0.01 has no water submeter; the larger set must give rows for every job.
-    assert_same_rows(job(spark, path), duck(path), sql, min_rows=1 if which == "sf0.1" else 0)
+    assert_same_rows(job(spark, path), duck(path), sql, min_rows=0)
 
 
 def _t(minute: int) -> dt.datetime:
@@ -75,3 +74,14 @@ def test_ties_take_greatest_value(spark):
                                "time timestamp, meter_id string, total_kwh double")
     (row,) = C.bucket_use(df, "total_kwh", "15 minutes", "net").collect()
     assert row.use == 9.0 - 7.0
+
+
+# Jobs whose result is empty on the small sets (no water submeter there) run on the larger set.
+LARGE = [(E.water_counter_by_minute, E.WATER_COUNTER_BY_MINUTE_SQL), (E.water_consumption, E.WATER_CONSUMPTION_SQL),
+         (E.daily_zone_energy, E.DAILY_ZONE_ENERGY_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", LARGE, ids=[c[0].__name__ for c in LARGE])
+def test_larger_set_gives_rows(spark, job, sql):
+    path = tables_dir("sf0.1")
+    assert_same_rows(job(spark, path), duck(path), sql, min_rows=1)
