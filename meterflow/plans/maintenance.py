@@ -12,13 +12,20 @@ from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
 from meterflow.plans.sqltext import trim, utc
 from meterflow.schemas import HISTORY_TABLES, TABLES
-from meterflow.session import fresh_dir
+from meterflow.session import fresh_dir, run_concurrently
 from meterflow.sources import copytext as CT
 from meterflow.sources.tables import Tables, write_table
 
 REGISTRY_AS_OF = "2025-03-10T00:00:00Z"
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def register_meters(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF,
                     sink_dir: str | None = None) -> DataFrame:
     """Insert wired meters the registry lacks and store the merged registry as a new version."""
@@ -74,14 +81,13 @@ def orphan_readings(spark: SparkSession, tables_dir: str, sink_dir: str | None =
     """
     t = Tables(spark, tables_dir)
     sink = sink_dir or fresh_dir(spark, "orphans")
-    summaries = None
-    for name in HISTORY_TABLES:
+
+    def split(name: str) -> DataFrame:
         known, orphans = RG.split_orphans(t[name], t.meter_registry)
         known.write.mode("overwrite").parquet(os.path.join(sink, "known", name))
-        stored = write_table(orphans, os.path.join(sink, "orphans", name))
-        part = RG.orphan_summary(stored, name)
-        summaries = part if summaries is None else summaries.unionByName(part)
-    return summaries
+        return RG.orphan_summary(write_table(orphans, os.path.join(sink, "orphans", name)), name)
+
+    return _union(run_concurrently([lambda n=name: split(n) for name in HISTORY_TABLES]))
 
 
 ORPHAN_READINGS_SQL = "\nUNION ALL ".join(
@@ -94,12 +100,9 @@ def dedupe_readings(spark: SparkSession, tables_dir: str, sink_dir: str | None =
     """Write each history table with one row per (meter_id, time) and report what was removed."""
     t = Tables(spark, tables_dir)
     sink = sink_dir or fresh_dir(spark, "dedupe")
-    stats = None
-    for name in HISTORY_TABLES:
-        HI.store_partitioned(RG.deduplicated(t[name]), os.path.join(sink, name))
-        part = RG.dedupe_stats(t[name], name)
-        stats = part if stats is None else stats.unionByName(part)
-    return stats
+    run_concurrently([lambda n=name: HI.store_partitioned(RG.deduplicated(t[n]), os.path.join(sink, n))
+                      for name in HISTORY_TABLES])
+    return _union([RG.dedupe_stats(t[name], name) for name in HISTORY_TABLES])
 
 
 DEDUPE_READINGS_SQL = "\nUNION ALL ".join(
@@ -148,16 +151,19 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_
     keep_from = HI.retention_cutoff(as_of, days)
     run = uuid.uuid4().hex[:10]
     base = fresh_dir(spark, "history-store")
-    rows = []
-    for name in HISTORY_TABLES:
+
+    def expire(name: str):
         path = os.path.join(base, name)
         stored = HI.store_partitioned(t[name], path)
-        rows.append(HI.retention_stats(stored, name, keep_from).first())
+        stats = HI.retention_stats(stored, name, keep_from).first()
         table = f"history_{run}_{name}"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLES[name].fields)
         spark.sql(f"CREATE TABLE {table} ({cols}, `date` date) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         HI.drop_expired_partitions(spark, table, keep_from)
+        return stats
+
+    rows = run_concurrently([lambda n=name: expire(n) for name in HISTORY_TABLES])
     schema = "table_name string, rows_before bigint, rows_dropped bigint, rows_kept bigint, oldest_kept timestamp"
     return spark.createDataFrame(rows, schema)
 
@@ -181,11 +187,9 @@ def bulk_text_transfer(spark: SparkSession, tables_dir: str, sink_dir: str | Non
     explicit schemas, check the row counts, and return the registry as read back."""
     t = Tables(spark, tables_dir)
     sink = sink_dir or fresh_dir(spark, "copy-text")
-    back = {}
-    for name in ("meter_registry",) + HISTORY_TABLES:
-        path = os.path.join(sink, name)
-        CT.write_copy_text(t[name], path)
-        back[name] = CT.read_copy_text(spark, path, TABLES[name])
+    names = ("meter_registry",) + HISTORY_TABLES
+    run_concurrently([lambda n=name: CT.write_copy_text(t[n], os.path.join(sink, n)) for name in names])
+    back = {name: CT.read_copy_text(spark, os.path.join(sink, name), TABLES[name]) for name in names}
     tagged = None
     for name, df in back.items():
         part = (t[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("before"), F.lit(0).alias("after"))
@@ -212,13 +216,14 @@ def backfill_cutoffs(spark: SparkSession, sources: dict[str, DataFrame], target_
     Per table: rows copied by the first run, target rows after it, and rows
     copied by an immediate rerun (0, because keys already present are skipped).
     """
-    rows = []
-    for name, source in sources.items():
-        path = target_paths[name]
+    def backfill(name: str):
+        source, path = sources[name], target_paths[name]
         first = HI.append_rows(spark, HI.backfill_missing(source, spark.read.parquet(path), cutoffs[name]), path)
         after = spark.read.parquet(path).count()
         again = HI.append_rows(spark, HI.backfill_missing(source, spark.read.parquet(path), cutoffs[name]), path)
-        rows.append((name, first, after, again))
+        return name, first, after, again
+
+    rows = run_concurrently([lambda n=name: backfill(n) for name in sources])
     return spark.createDataFrame(rows, "table_name string, rows_copied bigint, rows_after bigint, "
                                        "rows_copied_again bigint")
 

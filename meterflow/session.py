@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings every job here assumes. All bucketing is done with epoch arithmetic,
 # so results do not depend on the session zone, but printed timestamps do.
 RECOMMENDED_CONF = {
@@ -26,6 +31,7 @@ def build_session(master: str = "local[*]", app: str = "meterflow", shuffle_part
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -54,3 +60,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the work root for one run of a job."""
     root = work_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int | None = None) -> list[T]:
+    """Run independent Spark actions from driver threads so their jobs overlap.
+
+    Used where a job processes several tables that do not depend on each other:
+    the scheduler interleaves their stages instead of leaving executors idle
+    between small jobs. Results come back in task order; the first error is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers or min(len(tasks), 8)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
