@@ -154,12 +154,14 @@ def consumption_share(zone_totals: DataFrame, value: str = "kwh_consumed", by: s
 
 def counter_steps(counters: DataFrame, value: str, keys: tuple[str, ...] = ("meter_id",),
                   chunk: str = "1 hour") -> DataFrame:
-    """Distinct finite readings with the previous reading of the same meter.
+    """Finite readings with the previous reading of the same meter.
 
     Readings are ordered by time, ties by value ascending. Adds ``prev_time``
-    and ``prev_<value>``; both null for a meter's first reading.
+    and ``prev_<value>``; both null for a meter's first reading. An exact
+    repeat follows its twin with a step of 0, which neither adds consumption
+    nor counts as a reset, so repeats need no separate de-duplication shuffle.
     """
-    rows = finite_rows(counters, value).select("time", *keys, value).distinct()
+    rows = finite_rows(counters, value).select("time", *keys, value)
     return with_previous(rows, list(keys), "time", [value], order=["time", value], chunk=chunk)
 
 

@@ -194,8 +194,12 @@ def power_quantiles_daily(gauges: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def reading_gaps(gauges: DataFrame, threshold_s: float, key: str = "meter_id") -> DataFrame:
-    """Consecutive distinct reading times of a series more than ``threshold_s`` apart."""
-    times = gauges.select(key, "time").distinct()
+    """Consecutive distinct reading times of a series more than ``threshold_s`` apart.
+
+    Repeated times sit next to each other with a gap of 0, so they never form
+    a gap and need no de-duplication shuffle.
+    """
+    times = gauges.select(key, "time")
     prev = with_previous(times, [key], "time", [])
     gap = seconds_between(F.col("time"), F.col("prev_time"))
     return (prev.where(F.col("prev_time").isNotNull() & (gap > F.lit(float(threshold_s))))
@@ -209,12 +213,14 @@ def pair_gauge_counter(counters: DataFrame, gauges: DataFrame, tolerance_s: floa
 
     Equi-join on (meter_id, tolerance-wide time slot); each counter row probes its
     own slot and the one before, so the join is spread by time as well as meter.
+    Repeated rows need no de-duplication: the final aggregation per counter row
+    collapses them, and a repeated gauge row cannot change a maximum.
     """
     tol_us = int(tolerance_s * 1_000_000)
-    c = counters.select("meter_id", F.col("time").alias("counter_time"), "total_kwh").distinct()
+    c = counters.select("meter_id", F.col("time").alias("counter_time"), "total_kwh")
     c = c.withColumn("_slot", F.explode(F.array(
         F.floor(F.unix_micros("counter_time") / tol_us), F.floor(F.unix_micros("counter_time") / tol_us) - 1)))
-    g = (gauges.select("meter_id", F.col("time").alias("gauge_time"), "power_kw").distinct()
+    g = (gauges.select("meter_id", F.col("time").alias("gauge_time"), "power_kw")
          .withColumn("_slot", F.floor(F.unix_micros("gauge_time") / tol_us)))
     lower = F.col("counter_time") - F.expr(f"INTERVAL {tol_us} MICROSECONDS")
     cond = ((c["meter_id"] == g["meter_id"]) & (c["_slot"] == g["_slot"])
