@@ -39,6 +39,18 @@ FROM gateway_status GROUP BY 1, 2
 """
 
 
+def daily_gateway_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connection attempts and failures per gateway and UTC day, reset at midnight."""
+    return H.daily_gateway_failures(Tables(spark, tables_dir).gateway_status)
+
+
+DAILY_GATEWAY_FAILURES_SQL = f"""
+SELECT CAST({bucket('time', 86_400_000_000)} AS DATE) AS day, gateway_name, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT is_connected) AS failures
+FROM gateway_status GROUP BY 1, 2
+"""
+
+
 def recent_disconnects(spark: SparkSession, tables_dir: str, as_of: str = LIVE_END) -> DataFrame:
     """Failed connection attempts per gateway in the five minutes before as_of."""
     return H.recent_disconnects(Tables(spark, tables_dir).gateway_status, as_of)

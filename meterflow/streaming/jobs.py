@@ -77,7 +77,9 @@ def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str,
         if not touched:
             return
         dates = sorted({b.date() for b in touched})
-        stored = batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(dates))
+        lo, hi = min(touched), max(touched)
+        stored = (batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(dates))
+                  .where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi) + F.expr("INTERVAL 1 HOUR"))))
         affected = stored.where(bucket_start("time", "1 hour").isin(touched)).drop("date", "batch")
         rollup = hourly_rollup(affected, name)
         hour = (F.pmod(F.unix_micros("bucket"), F.lit(DAY_US)) / F.lit(HOUR_US)).cast("int")

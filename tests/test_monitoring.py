@@ -25,6 +25,7 @@ CASES = [
     (M.alert_transitions, M.ALERT_TRANSITIONS_SQL),
     (M.alert_digest, M.ALERT_DIGEST_SQL),
     (M.disconnect_window_counts, M.DISCONNECT_WINDOW_COUNTS_SQL),
+    (M.daily_gateway_failures, M.DAILY_GATEWAY_FAILURES_SQL),
     (I.ingest_lag, I.INGEST_LAG_SQL),
     (I.round_overruns, I.ROUND_OVERRUNS_SQL),
     (I.decode_registers, I.DECODE_REGISTERS_SQL),
@@ -88,3 +89,12 @@ def test_decode_matches_struct_unpack_on_every_high_word(spark):
 def test_short_frame_decodes_to_null(spark):
     df = spark.createDataFrame([([17342],)], "words array<int>")
     assert df.select(decode_float(df.words, 0, "ABCD").alias("v")).first().v is None
+
+
+def test_status_from_attempts(spark):
+    from meterflow.operators.health import status_from_attempts
+    attempts = spark.createDataFrame([(_utc(0, 0), 1, "G1", None), (_utc(0, 1), 2, "G1", "connect timeout")],
+                                     "time timestamp, round_id long, gateway string, error string")
+    rows = status_from_attempts(attempts).orderBy("time").collect()
+    assert [(r.gateway_name, r.connection_type, r.is_connected, r.error_message) for r in rows] == [
+        ("G1", "modbus", True, None), ("G1", "modbus", False, "connect timeout")]
