@@ -157,11 +157,11 @@ def counter_steps(counters: DataFrame, value: str, keys: tuple[str, ...] = ("met
     """Finite readings with the previous reading of the same meter.
 
     Readings are ordered by time, ties by value ascending. Adds ``prev_time``
-    and ``prev_<value>``; both null for a meter's first reading. An exact
-    repeat follows its twin with a step of 0, which neither adds consumption
-    nor counts as a reset, so repeats need no separate de-duplication shuffle.
+    and ``prev_<value>``; both null for a meter's first reading. Repeats are
+    collapsed first with a map-side de-duplication, so even a row copied
+    millions of times reaches the per-meter window only once per map task.
     """
-    rows = finite_rows(counters, value).select("time", *keys, value)
+    rows = finite_rows(counters, value).select("time", *keys, value).distinct()
     return with_previous(rows, list(keys), "time", [value], order=["time", value], chunk=chunk)
 
 

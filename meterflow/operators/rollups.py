@@ -1,10 +1,9 @@
 """Hourly rollups of gauges and counters, and the incremental refresh of a stored rollup.
 
-Rollups count exact repeated rows once. Rows are hash-partitioned once by
-(bucket, meter_id): the de-duplication and the aggregation both reuse that
-partitioning, so each rollup costs one exchange. A (bucket, meter) group is
-bounded by the polling rate, so even a meter with a third of all rows is
-spread over many tasks (one per hour).
+Rollups count exact repeated rows once. The de-duplication is a distinct with
+map-side partial aggregation, so copies of a row collapse on every map task
+before any shuffle; the rollup aggregation is partial map-side as well, so a
+meter with a third of all rows is combined before it is exchanged.
 """
 
 from __future__ import annotations
@@ -47,8 +46,7 @@ def hourly_rollup(raw: DataFrame, name: str) -> DataFrame:
     """One rollup by name over its raw table: (bucket, meter_id, measures...)."""
     _, counter = ROLLUP_SOURCE[name]
     rows = raw.where(is_finite(F.col(counter))) if counter else raw
-    rows = rows.withColumn("bucket", bucket_start("time", "1 hour"))
-    deduped = rows.repartition("bucket", "meter_id").dropDuplicates()
+    deduped = rows.dropDuplicates().withColumn("bucket", bucket_start("time", "1 hour"))
     return deduped.groupBy("bucket", "meter_id").agg(*[expr().alias(col) for col, expr in ROLLUPS[name]])
 
 

@@ -80,20 +80,27 @@ def split_series(long: DataFrame, key: str, value: str, keys: Sequence[str], wid
             .pivot(key, list(keys)).agg(fn(value)))
 
 
-def ordered_series(gauges: DataFrame, order: Sequence[str], bucket: str = "1 hour") -> DataFrame:
-    """Rows numbered 1.. in ``order`` (time first), without a single-partition window.
-
-    Rows are numbered within time buckets in parallel; each bucket's offset is
-    the running total of earlier buckets' counts, computed on the small table
-    of bucket counts. The result is sorted by seq (a distributed range sort).
+def ordered_series(gauges: DataFrame, order: Sequence[str], bucket: str = "1 minute") -> DataFrame:
+    """Rows numbered 1.. in ``order`` (time first), repeats on consecutive numbers.
+
+    Copies of a row are first counted map-side (one row with a count), so a row
+    repeated millions of times never crowds one task. Distinct rows are then
+    numbered inside time buckets in parallel, each bucket offset by the running
+    total of earlier buckets' counts (taken on the small table of bucket
+    totals), and the copies are expanded back. The result is sorted by seq with
+    a distributed range sort.
     """
-    rows = gauges.withColumn("_b", bucket_start("time", bucket))
-    within = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
-                            .alias("_off"))
-    out = within.join(offsets, "_b").withColumn("seq", (F.coalesce("_off", F.lit(0)) + F.col("_rn")).cast("long"))
-    return out.drop("_b", "_rn", "_off").orderBy("seq")
+    cols = list(gauges.columns)
+    rows = gauges.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_b", bucket_start("time", bucket))
+    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
+    totals = rows.groupBy("_b").agg(F.sum("_copies").alias("_n"))
+    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    first = (F.col("_off") + F.col("_before") + F.lit(1)).cast("long")
+    numbered = within.join(offsets, "_b").withColumn(
+        "seq", F.explode(F.sequence(first, first + F.col("_copies") - F.lit(1))))
+    return numbered.select("seq", *cols).orderBy("seq")
 
 
 def threshold_bands(df: DataFrame, value: str, steps: Sequence[tuple[float, str]]) -> DataFrame:
@@ -194,12 +201,8 @@ def power_quantiles_daily(gauges: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def reading_gaps(gauges: DataFrame, threshold_s: float, key: str = "meter_id") -> DataFrame:
-    """Consecutive distinct reading times of a series more than ``threshold_s`` apart.
-
-    Repeated times sit next to each other with a gap of 0, so they never form
-    a gap and need no de-duplication shuffle.
-    """
-    times = gauges.select(key, "time")
+    """Consecutive distinct reading times of a series more than ``threshold_s`` apart."""
+    times = gauges.select(key, "time").distinct()
     prev = with_previous(times, [key], "time", [])
     gap = seconds_between(F.col("time"), F.col("prev_time"))
     return (prev.where(F.col("prev_time").isNotNull() & (gap > F.lit(float(threshold_s))))
@@ -213,14 +216,14 @@ def pair_gauge_counter(counters: DataFrame, gauges: DataFrame, tolerance_s: floa
 
     Equi-join on (meter_id, tolerance-wide time slot); each counter row probes its
     own slot and the one before, so the join is spread by time as well as meter.
-    Repeated rows need no de-duplication: the final aggregation per counter row
-    collapses them, and a repeated gauge row cannot change a maximum.
+    Both sides are de-duplicated map-side first, so copies of one row never pile
+    up on one join key.
     """
     tol_us = int(tolerance_s * 1_000_000)
-    c = counters.select("meter_id", F.col("time").alias("counter_time"), "total_kwh")
+    c = counters.select("meter_id", F.col("time").alias("counter_time"), "total_kwh").distinct()
     c = c.withColumn("_slot", F.explode(F.array(
         F.floor(F.unix_micros("counter_time") / tol_us), F.floor(F.unix_micros("counter_time") / tol_us) - 1)))
-    g = (gauges.select("meter_id", F.col("time").alias("gauge_time"), "power_kw")
+    g = (gauges.select("meter_id", F.col("time").alias("gauge_time"), "power_kw").distinct()
          .withColumn("_slot", F.floor(F.unix_micros("gauge_time") / tol_us)))
     lower = F.col("counter_time") - F.expr(f"INTERVAL {tol_us} MICROSECONDS")
     cond = ((c["meter_id"] == g["meter_id"]) & (c["_slot"] == g["_slot"])

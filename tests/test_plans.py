@@ -44,10 +44,12 @@ def test_decoding_has_no_python_stage(spark):
         assert node not in plan
 
 
-def test_rollup_dedupes_and_aggregates_on_one_exchange(spark):
+def test_rollup_dedupes_and_aggregates_map_side(spark):
     t = Tables(spark, tables_dir("sf0.01"))
     plan = plan_text(RU.hourly_rollup(t.power_readings, "hourly_electricity"))
-    assert exchanges(plan) == 1
+    # Two exchanges, each fed by a partial aggregate: copies collapse before any shuffle.
+    assert exchanges(plan) == 2
+    assert len(re.findall(r"^\(\d+\) HashAggregate", plan, flags=re.M)) == 4
 
 
 def test_outage_runs_plan_stays_small(spark):
