@@ -73,10 +73,12 @@ def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str,
         rows = batch.withColumn("date", utc_date("time")).withColumn("batch", F.lit(str(batch_id)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch").parquet(raw_path))
-        touched = [r.b for r in batch.select(bucket_start("time", "1 hour").alias("b")).distinct().collect()]
-        if not touched:
+        hours = batch.select(bucket_start("time", "1 hour").alias("b")).distinct()
+        touched_rows = hours.select("b", utc_date("b").alias("d")).collect()
+        if not touched_rows:
             return
-        dates = sorted({b.date() for b in touched})
+        touched = [r.b for r in touched_rows]
+        dates = sorted({r.d for r in touched_rows})
         lo, hi = min(touched), max(touched)
         stored = (batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(dates))
                   .where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi) + F.expr("INTERVAL 1 HOUR"))))
