@@ -8,7 +8,6 @@ views named after the tables; the test-suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators import consumption as C
 from meterflow.plans.sqltext import DAY, HOUR, MINUTE, QUARTER, bucket, trim

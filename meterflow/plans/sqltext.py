@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that states what some jobs return.
+"""Shared fragments of the DuckDB SQL that states what some jobs return.
 
 The statements run over views named after the tables. Timestamps are handled
 as epoch microseconds and returned as naive UTC timestamps.

@@ -77,6 +77,3 @@ COUNTER_VALUE = {"energy_counters": "total_kwh", "water_counters": "total_m3"}
 GAUGE_TABLE_OF_TYPE = {"electricity": "power_readings", "water": "water_readings", "steam": "steam_readings"}
 
 # Columns of the hourly rollups.
-HOURLY_ELECTRICITY = _schema(
-    ("bucket", TS), ("meter_id", S), ("avg_kw", D), ("max_kw", D), ("min_kw", D), ("avg_voltage", D), ("avg_pf", D),
-)

@@ -1,4 +1,4 @@
-"""Dashboard, report and rollup jobs against their reference SQL, plus hand-computed cases."""
+"""Dashboard, report and rollup jobs against their DuckDB statements, plus hand-computed cases."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, which):
+def test_matches_duckdb_statement(spark, job, sql, which):
     path = tables_dir(which)
     assert_same_rows(job(spark, path), duck(path), sql, min_rows=0)
 
