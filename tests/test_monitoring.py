@@ -9,8 +9,10 @@ import pytest
 
 from meterflow.functions.decode import decode_float
 from meterflow.operators import alerts as A
+from meterflow.operators import frames as FR
 from meterflow.plans import ingest as I
 from meterflow.plans import monitoring as M
+from meterflow.sources.tables import Tables
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -98,3 +100,70 @@ def test_status_from_attempts(spark):
     rows = status_from_attempts(attempts).orderBy("time").collect()
     assert [(r.gateway_name, r.connection_type, r.is_connected, r.error_message) for r in rows] == [
         ("G1", "modbus", True, None), ("G1", "modbus", False, "connect timeout")]
+
+
+def _uptime_inputs(spark):
+    rounds = spark.createDataFrame(
+        [(1, "C1", _utc(0, 0, 0), _utc(0, 0, 1), False), (2, "C1", _utc(0, 0, 10), _utc(0, 0, 11), False),
+         (3, "C1", _utc(0, 0, 20), None, True),
+         (4, "C1", dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), None, False)],
+        "round_id long, collector_id string, started_at timestamp, ended_at timestamp, skipped boolean")
+    wiring = spark.createDataFrame(
+        [("G1", "water", [(1, "W-A", "a"), (2, "W-B", "b")]), ("G2", "water", [(1, "W-C", "c")])],
+        "gateway string, meter_type string, meters array<struct<slave_id:int, meter_id:string, description:string>>")
+    ok = [0] * 10
+    frames = spark.createDataFrame(
+        [(_utc(0, 0, 0), 1, "G1", 1, ok, None, _utc(0, 0, 1)),
+         (_utc(0, 0, 0), 1, "G1", 2, None, "timeout", _utc(0, 0, 1)),
+         (_utc(0, 0, 10), 2, "G1", 1, ok, None, _utc(0, 0, 11)),
+         (_utc(0, 0, 10), 2, "G1", 1, ok, None, _utc(0, 0, 11)),
+         (_utc(0, 0, 10), 2, "G1", 9, ok, None, _utc(0, 0, 11)),
+         (dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), 4, "G1", 2, ok, None,
+          dt.datetime(2024, 1, 2, 0, 0, 1, tzinfo=dt.timezone.utc))],
+        "time timestamp, round_id long, gateway string, slave_id int, words array<int>, error string, "
+        "received_at timestamp")
+    return rounds, frames, wiring
+
+
+def test_meter_uptime_counts_answered_failed_and_missed_polls(spark):
+    rounds, frames, wiring = _uptime_inputs(spark)
+    specs = FR.register_fields(Tables(spark, tables_dir("sf0.001")).register_map)
+    got = {(str(r.day), r.meter_id): (r.expected_polls, r.answered_polls, r.failed_polls, r.missed_polls, r.uptime)
+           for r in FR.meter_uptime_daily(rounds, frames, wiring, specs).collect()}
+    assert got == {
+        ("2024-01-01", "W-A"): (2, 2, 0, 0, 1.0),
+        ("2024-01-01", "W-B"): (2, 0, 1, 1, 0.0),
+        ("2024-01-02", "W-A"): (1, 0, 0, 1, 0.0),
+        ("2024-01-02", "W-B"): (1, 1, 0, 0, 1.0),
+    }
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_meter_uptime_matches_brute_force(spark, which):
+    """Counting checked against a plain pandas walk over the per-frame outcomes."""
+    t = Tables(spark, tables_dir(which))
+    specs = FR.register_fields(t.register_map)
+    outcomes = FR.frame_outcomes(t.register_frames, t.gateway_wiring, specs).toPandas()
+    rounds = t.poll_rounds.toPandas()
+    meters = FR.wired_meters(t.gateway_wiring).select("gateway", "meter_id").toPandas()
+    run = rounds[~rounds["skipped"].astype(bool)].copy()
+    run["day"] = run["started_at"].dt.date  # the session time zone is UTC
+    frames = t.register_frames.select("round_id", "gateway").toPandas()
+    pairs = frames.merge(run[["round_id", "collector_id"]], on="round_id")[["collector_id", "gateway"]]
+    pairs = pairs.drop_duplicates()
+    want = {}
+    wired = outcomes[outcomes["wired"]]
+    ok_by_poll = wired.groupby(["round_id", "meter_id"])["accepted"].any().to_dict()
+    for _, rnd in run.iterrows():
+        for gw in pairs[pairs["collector_id"] == rnd["collector_id"]]["gateway"]:
+            for m in meters[meters["gateway"] == gw]["meter_id"]:
+                e = want.setdefault((str(rnd["day"]), gw, m), [0, 0, 0])
+                e[0] += 1
+                state = ok_by_poll.get((rnd["round_id"], m))
+                if state is True:
+                    e[1] += 1
+                elif state is False:
+                    e[2] += 1
+    got = {(str(r.day), r.gateway, r.meter_id): [r.expected_polls, r.answered_polls, r.failed_polls]
+           for r in FR.meter_uptime_daily(t.poll_rounds, t.register_frames, t.gateway_wiring, specs).collect()}
+    assert got == want and len(got) > 0
