@@ -44,13 +44,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors see. Only when it is unset (local runs, tests) is a fresh local
-    folder created and registered as the checkpoint dir.
+    executors see. Only when it is unset in local mode (local runs, tests) is a
+    fresh local folder created and registered as the checkpoint dir; on a
+    cluster an unset folder is an error, since executors cannot share a
+    machine-local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         root = tempfile.mkdtemp(prefix="meterflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root

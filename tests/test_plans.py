@@ -5,9 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import types
+
+import pytest
 
 from meterflow.operators import rollups as RU
 from meterflow.plans import dashboards, energy, ingest, monitoring
+from meterflow.session import fresh_dir, work_root
 from meterflow.sources.tables import Tables
 from tests.conftest import tables_dir
 
@@ -62,3 +66,18 @@ def test_no_single_partition_window_over_readings(spark):
     # The only single-partition step is the running total over per-hour counts.
     assert plan.count("Arguments: SinglePartition") == 1
     assert "rangepartitioning(seq" in plan
+
+
+def test_work_folder_is_the_checkpoint_dir(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert work_root(spark) == root
+    assert fresh_dir(spark, "x").startswith(root) and fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+def test_cluster_without_shared_work_folder_is_refused():
+    # A stand-in for a cluster session that names no checkpoint folder.
+    context = types.SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
+    session = types.SimpleNamespace(conf=types.SimpleNamespace(get=lambda key, default=None: default),
+                                    sparkContext=context)
+    with pytest.raises(ValueError):
+        work_root(session)
