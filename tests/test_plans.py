@@ -81,3 +81,12 @@ def test_cluster_without_shared_work_folder_is_refused():
                                     sparkContext=context)
     with pytest.raises(ValueError):
         work_root(session)
+
+
+def test_uptime_decodes_frames_once(spark):
+    plan = plan_text(ingest.meter_uptime_daily(spark, tables_dir("sf0.01")))
+    scans = re.findall(r"^ReadSchema: (struct<.*round_id:bigint.*>)$", plan, flags=re.M)
+    # One full read for decoding, one narrow read of (round_id, gateway) for the polled pairs.
+    assert sum("words:" in s for s in scans) == 1
+    assert "struct<round_id:bigint,gateway:string>" in scans
+    assert "FlatMapGroupsInPandas" not in plan and "BatchEvalPython" not in plan
