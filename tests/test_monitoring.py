@@ -167,3 +167,40 @@ def test_meter_uptime_matches_brute_force(spark, which):
     got = {(str(r.day), r.gateway, r.meter_id): [r.expected_polls, r.answered_polls, r.failed_polls]
            for r in FR.meter_uptime_daily(t.poll_rounds, t.register_frames, t.gateway_wiring, specs).collect()}
     assert got == want and len(got) > 0
+
+
+def test_collection_counts_on_a_hand_made_feed(spark):
+    rounds, frames, wiring = _uptime_inputs(spark)
+    specs = FR.register_fields(Tables(spark, tables_dir("sf0.001")).register_map)
+    outcomes = FR.frame_outcomes(frames, wiring, specs)
+    stats = {(str(r.day), r.collector_id): (r.rounds, r.skipped_rounds, r.meters_success, r.meters_failed)
+             for r in FR.daily_collection_stats(rounds, outcomes).collect()}
+    # The exact repeat in round 2 counts once; the unwired slave counts in neither.
+    assert stats == {("2024-01-01", "C1"): (2, 1, 2, 1), ("2024-01-02", "C1"): (1, 0, 1, 0)}
+    beats = {r.round_id: (r.round_duration_ms, r.meters_success, r.meters_failed)
+             for r in FR.round_heartbeat(rounds, outcomes).collect()}
+    assert beats == {1: (1000, 1, 1), 2: (1000, 1, 0)}
+    rejected = {(r.gateway, r.reason): r.frames for r in FR.quarantine_report(outcomes).collect()}
+    assert rejected == {("G1", "read_error"): 1, ("G1", "unwired"): 1}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_collection_stats_matches_brute_force(spark, which):
+    """Per-day counting checked against a pandas walk over rounds and per-frame outcomes."""
+    t = Tables(spark, tables_dir(which))
+    specs = FR.register_fields(t.register_map)
+    outcomes = FR.frame_outcomes(t.register_frames, t.gateway_wiring, specs).toPandas()
+    rounds = t.poll_rounds.toPandas()
+    wired = outcomes[outcomes["wired"]]
+    ok = wired[wired["accepted"]].groupby("round_id").size().to_dict()
+    bad = wired[~wired["accepted"]].groupby("round_id").size().to_dict()
+    want = {}
+    for _, rnd in rounds.iterrows():
+        e = want.setdefault((str(rnd["started_at"].date()), rnd["collector_id"]), [0, 0, 0, 0])
+        e[1 if rnd["skipped"] else 0] += 1
+        e[2] += ok.get(rnd["round_id"], 0)
+        e[3] += bad.get(rnd["round_id"], 0)
+    got = {(str(r.day), r.collector_id): [r.rounds, r.skipped_rounds, r.meters_success, r.meters_failed]
+           for r in FR.daily_collection_stats(t.poll_rounds, FR.frame_outcomes(
+               t.register_frames, t.gateway_wiring, specs)).collect()}
+    assert got == want and len(got) > 0
