@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces that a task remembers; beyond this it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 MAX_REMEMBERED = 64  # characters
 
 

@@ -18,6 +18,8 @@ from meterflow.llm.pii import KINDS, find_personal_data
 from meterflow.llm.quality import passes, quality_ledger
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.simhash import near_duplicates
+from meterflow.llm.substrings import without_repeated_passages
+from meterflow.llm.suffixes import without_repeated_strings
 from meterflow.llm.words import PUNCTUATION_RUN, content_key
 
 
@@ -96,3 +98,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = KINDS[:4]
     return found.select(F.col("document.doc_id").alias("doc_id"), *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
                         F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without the strings of 50 bytes that documents of smaller ids hold."""
+    kept = without_repeated_strings(read(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without the passages of 20 words that occur earlier."""
+    kept = without_repeated_passages(read(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
