@@ -34,6 +34,9 @@ from meterflow.llm.store import stored
 SLICE = 1 << 17
 COMPARED = 2_000_000
 
+# Snippets that a resolver gets at once, unless one anchor has more; small blocks stay in the cache too.
+BLOCK = 4_000
+
 ROWS = "key long, context int, doc long, tag int, start int, end int"
 MARKS = "doc long, tag int, start int, end int"
 NAMES = [part.split()[0] for part in ROWS.split(", ")]
@@ -258,10 +261,10 @@ def _resolve(resolver: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                            "end": (start[which] + last).astype(np.int32)}, NAMES[2:])
 
         held, rows = [], 0
-        for batch in batches:
+        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
             held.append(batch)
             rows += batch.num_rows
-            if rows > 20_000:  # sorted by key: everything before the last key is complete
+            if rows > BLOCK:  # sorted by key: everything before the last key is complete
                 table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 keys = table.column(0).to_numpy()
                 cut = int(np.searchsorted(keys, keys[-1]))
