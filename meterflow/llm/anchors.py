@@ -227,7 +227,7 @@ def _cut_out(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     """Send the surroundings of each place asked for, by the hash of their anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, tags, starts, snippets = [], [], [], [], []
+            keys, docs, tags, starts, anchors, snippets = [], [], [], [], [], []
             for doc, tag, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 symbols = text.split() if passage.words else text
                 for at in sorted(set(places)):
@@ -239,15 +239,18 @@ def _cut_out(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     docs.append(doc)
                     tags.append(tag)
                     starts.append(start)
+                    anchors.append(at - start)
                     snippets.append(snippet)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(docs, pa.int64()), pa.array(tags, pa.int32()),
-                 pa.array(starts, pa.int32()), pa.array(snippets, pa.binary())], ["key", "doc", "tag", "start", "snippet"])
+                 pa.array(starts, pa.int32()), pa.array(anchors, pa.int32()), pa.array(snippets, pa.binary())],
+                ["key", "doc", "tag", "start", "anchor", "snippet"])
 
     return run
 
 
-Resolver = Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From key, document, start and anchor of some snippets, and their texts, to the spans found: row, first and last + 1.
+Resolver = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _resolve(resolver: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -256,7 +259,8 @@ def _resolve(resolver: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(parts)
             doc, tag, start = (table[n].to_numpy() for n in ("doc", "tag", "start"))
-            which, first, last = resolver(table["key"].to_numpy(), doc, start, table["snippet"].to_pylist())
+            which, first, last = resolver(table["key"].to_numpy(), doc, start, table["anchor"].to_numpy(),
+                                          table["snippet"].to_pylist())
             return _batch({"doc": doc[which], "tag": tag[which], "start": (start[which] + first).astype(np.int32),
                            "end": (start[which] + last).astype(np.int32)}, NAMES[2:])
 
@@ -291,7 +295,7 @@ def repeated_spans(documents: DataFrame, passage: Passage, resolver: Resolver, t
     marks = stored(met, "anchors")
     asked = marks.where("end < 0").groupBy("doc", "tag").agg(F.collect_list("start").alias("places"))
     snippets = texts.join(asked, ["doc", "tag"]).select("doc", "tag", "text", "places").mapInArrow(
-        _cut_out(passage), "key long, doc long, tag int, start int, snippet binary")
+        _cut_out(passage), "key long, doc long, tag int, start int, anchor int, snippet binary")
     found = snippets.repartition("key").sortWithinPartitions("key").mapInArrow(_resolve(resolver), MARKS)
     return marks.where("end >= 0").union(found)
 

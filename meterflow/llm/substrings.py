@@ -26,7 +26,7 @@ GRAM = 8
 
 def earlier_factors(length: int = LENGTH) -> Resolver:
     """A resolver that parses snippets in order against the ones before them."""
-    def resolve(key: np.ndarray, doc: np.ndarray, start: np.ndarray, snippets: list[bytes]):
+    def resolve(key: np.ndarray, doc: np.ndarray, start: np.ndarray, _: np.ndarray, snippets: list[bytes]):
         which, firsts, lasts = [], [], []
         index: dict[tuple[bytes, ...], tuple[int, int, list[bytes], int]] = {}
         block = None

@@ -12,6 +12,7 @@ in a text with a smaller id. Texts shorter than that, empty and null ones lose n
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,9 +86,26 @@ def repeat_groups(prefixes: list[int], before: list[int], least: int) -> Iterato
             raise AssertionError("intervals end where prefixes are short")
 
 
-def shared_strings(length: int = LENGTH) -> Resolver:
+def _promising(anchor: np.ndarray, snippets: list[bytes], length: int, gram: int) -> np.ndarray:
+    """Snippets that may share a string of ``length`` bytes around their anchor.
+
+    Such a string has at least half of its other bytes on one side of the anchor, so
+    the anchor with that many bytes before or behind it occurs twice.
+    """
+    half = (length - gram + 1) // 2
+    behind = [s[a:a + gram + half] for a, s in zip(anchor.tolist(), snippets)]
+    before = [s[max(0, a - half):a + gram] for a, s in zip(anchor.tolist(), snippets)]
+    n_behind, n_before = Counter(behind), Counter(before)
+    return np.array([i for i, (x, y) in enumerate(zip(behind, before)) if n_behind[x] > 1 or n_before[y] > 1], int)
+
+
+def shared_strings(length: int = LENGTH, gram: int = GRAM) -> Resolver:
     """A resolver that finds, in a block of snippets, what snippets of smaller ids hold too."""
-    def resolve(_: np.ndarray, doc: np.ndarray, start: np.ndarray, snippets: list[bytes]):
+    def resolve(_: np.ndarray, doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, snippets: list[bytes]):
+        rows = _promising(anchor, snippets, length, gram)
+        if not len(rows):
+            return rows, rows, rows
+        doc, snippets = doc[rows], [snippets[i] for i in rows.tolist()]
         sizes = np.array([len(s) for s in snippets])
         begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
         data = np.frombuffer(b"\0".join([*snippets, b""]), np.uint8)
@@ -113,7 +131,7 @@ def shared_strings(length: int = LENGTH) -> Resolver:
         hit = np.nonzero(reach)[0]
         which = owner[order[hit]]
         first = order[hit] - begins[which]
-        return which, first, first + reach[hit]
+        return rows[which], first, first + reach[hit]
 
     return resolve
 
