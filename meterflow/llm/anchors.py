@@ -300,20 +300,24 @@ def repeated_spans(documents: DataFrame, passage: Passage, resolver: Resolver, t
     return marks.where("end >= 0").union(found)
 
 
-def merged(spans: list[dict[str, int]] | None, size: int) -> list[tuple[int, int]]:
-    """Spans in order, cut at ``size``; those that touch or overlap become one."""
+def merged(spans: list[int] | None, size: int) -> list[tuple[int, int]]:
+    """Packed spans in order, cut at ``size``; those that touch or overlap become one."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], min(s["end"], size)) for s in spans or ()):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], end))
-        elif start < end:
-            out.append((start, end))
-    return out
+    first, last = 0, -1
+    for span in sorted(spans or ()):
+        start, end = span >> 32, span & 0xFFFFFFFF
+        if start > last:
+            if last >= 0:
+                out.append((first, min(last, size)))
+            first, last = start, end
+        elif end > last:
+            last = end
+    return [*out, (first, min(last, size))] if last >= 0 else out
 
 
 def with_spans(documents: DataFrame, spans: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``document`` (the id and text) beside all its ``spans``, null if it has none."""
+    """``doc_id``, ``text`` and all ``spans`` of every row, each packed as start * 2**32 + end; null if it has none."""
     texts = keyed_texts(documents.select(doc_id, text), text, doc_id)
-    own = spans.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    own = spans.groupBy("doc", "tag").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans"))
     real = F.when(F.col("doc") != F.lit(-(1 << 63)).cast("long"), F.col("doc"))
     return texts.join(own, ["doc", "tag"], "left").select(real.alias("doc_id"), "text", "spans")
