@@ -1,148 +1,126 @@
-"""Record linkage between meters and the labels of floor-plan layouts.
-
-A layout shows value boxes (``<meter_id>_kW`` / ``<meter_id>_PF``) and free
-text labels. Each meter with a value box is linked to its label:
-
-1. by text, greedily in meter order: the most similar unused label whose
-   similarity ratio (``difflib.SequenceMatcher``) to the meter description is
-   at least 0.5; the first candidate in layout order wins ties;
-2. by distance, for labels whose text repeats in the layout (generic texts
-   such as a spare-circuit caption): each such label takes the nearest meter
-   still unmatched, measured between the label's centre and the mean centre
-   of the meter's value boxes.
-
-The greedy order makes a layout sequential, so each layout is one task of
-``groupBy('layout_id').applyInPandas``; layouts are matched in parallel and a
-layout holds only its own elements. Geometry and candidate filtering are
-column expressions before the Python step.
+"""Linking the value boxes of floor-plan layouts to the text labels that name their meters.
+
+Labels are typed by hand, so a label may differ from the meter's description by a
+character. Every text therefore stands for itself and for each string that results
+from leaving one character out; two texts meet if any of these are equal. That is an
+equality join, however many elements a layout has. Where a text repeats in a layout,
+its n-th label belongs to the n-th meter of that description, in reading order.
+
+Labels with repeated texts that name no meter, such as a caption for spare circuits, go
+to the nearest meter without a label, found through a grid over the layout.
+
+A link is made only if each side is the other's best choice, so no label is used twice.
 """
 
 from __future__ import annotations
 
-import difflib
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import trimmed
 
 UNIT_CAPTIONS = ("Power", "PF")
-MIN_RATIO = 0.5
+MIN_SCORE = 0.5
+REACH = 10.0  # percent of the layout: how far a box may be from its caption
 LINK_TEMPLATE = "/d/meter-detail?var-meter={meter_id}"
 
-MATCH_SCHEMA = ("layout_id string, meter_id string, element string, text string, method string, "
-                "score double, distance double")
 
-
-def layout_parts(elements: DataFrame, registry: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Elements reduced to what matching needs, one row each, tagged by role.
-
-    * role 'box': a value box of a registered meter, with its centre and the
-      meter's target text (alias if given, else the registry description);
-    * role 'label': a candidate label (text, not empty, not a unit caption, no links).
-    """
-    p = F.col("placement")
-    cx = (F.coalesce(p["left"], F.lit(0.0)) + (F.lit(100.0) - F.coalesce(p["right"], F.lit(0.0)))) / 2
-    cy = (F.coalesce(p["top"], F.lit(0.0)) + (F.lit(100.0) - F.coalesce(p["bottom"], F.lit(0.0)))) / 2
-    meter = F.regexp_extract(F.col("field"), r"^(.+)_(kW|PF)$", 1)
-    boxes = (elements.where((F.col("type") == "metric-value") & (meter != ""))
-             .select("layout_id", "ordinal", meter.alias("meter_id"), cx.alias("cx"), cy.alias("cy")))
-    targets = registry.select("meter_id", F.col("description").alias("target"))
-    if aliases is not None:
-        targets = (targets.join(aliases.select("meter_id", F.col("text").alias("_alias")), "meter_id", "left")
-                   .select("meter_id", F.coalesce("_alias", "target").alias("target")))
-    boxes = boxes.join(targets, "meter_id", "inner").select(
-        "layout_id", "ordinal", F.lit("box").alias("role"), "meter_id", F.lit(None).cast("string").alias("name"),
-        "target", "cx", "cy")
-    no_links = F.col("links").isNull() | (F.size("links") == 0)
-    labels = (elements.where((F.col("type") == "text") & F.col("text").isNotNull() & (F.col("text") != "")
-                             & ~F.col("text").isin(*UNIT_CAPTIONS) & no_links)
-              .select("layout_id", "ordinal", F.lit("label").alias("role"), F.lit(None).cast("string").alias("meter_id"),
-                      "name", F.col("text").alias("target"), cx.alias("cx"), cy.alias("cy")))
-    return boxes.unionByName(labels)
-
-
-def _match_layout(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy text matching, then distance matching of repeated labels, for one layout."""
-    layout = pdf["layout_id"].iloc[0]
-    boxes = pdf[pdf["role"] == "box"]
-    labels = pdf[pdf["role"] == "label"].sort_values("ordinal")
-    meters = {}
-    for m, g in boxes.groupby("meter_id", sort=True):
-        meters[m] = (g["target"].iloc[0], g["cx"].mean(), g["cy"].mean())
-    cands = list(labels[["name", "target", "cx", "cy"]].itertuples(index=False, name=None))
-    used: set[str] = set()
-    out = []
-    unmatched = []
-    for meter_id, (target, _, _) in meters.items():
-        best, best_score = None, 0.0
-        for name, text, _, _ in cands:
-            if name in used:
-                continue
-            score = difflib.SequenceMatcher(None, target, text).ratio()
-            if score > best_score:
-                best, best_score = (name, text), score
-        if best is not None and best_score >= MIN_RATIO:
-            used.add(best[0])
-            out.append((layout, meter_id, best[0], best[1], "text", best_score, None))
-        else:
-            unmatched.append(meter_id)
-    groups: dict[str, list] = {}
-    for name, text, x, y in cands:
-        groups.setdefault(text, []).append((name, x, y))
-    for text, els in groups.items():
-        if len(els) <= 1:
-            continue
-        for name, x, y in els:
-            if name in used:
-                continue
-            best_m, best_d = None, float("inf")
-            for m in unmatched:
-                _, mx, my = meters[m]
-                d = ((x - mx) ** 2 + (y - my) ** 2) ** 0.5
-                if d < best_d:
-                    best_m, best_d = m, d
-            if best_m is not None:
-                used.add(name)
-                unmatched.remove(best_m)
-                out.append((layout, best_m, name, text, "distance", None, best_d))
-    return pd.DataFrame(out, columns=["layout_id", "meter_id", "element", "text", "method", "score", "distance"])
-
-
-def match_labels(elements: DataFrame, registry: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """All links found per layout: (layout_id, meter_id, element, text, method, score, distance)."""
-    parts = layout_parts(elements, registry, aliases)
-    return parts.groupBy("layout_id").applyInPandas(_match_layout, MATCH_SCHEMA)
+def _centre(low: str, high: str) -> Column:
+    """Middle of an element between its insets from two opposite edges."""
+    placement = F.col("placement")
+    return (F.coalesce(placement[low], F.lit(0.0)) + 100.0 - F.coalesce(placement[high], F.lit(0.0))) / 2
+
+
+def boxed_meters(elements: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered meters that a layout shows: description and the mean centre of their boxes."""
+    meter = F.regexp_extract("field", r"^(.+)_(kW|PF)$", 1)
+    boxes = (elements.where((F.col("type") == "metric-value") & (meter != "")).groupBy("layout_id", meter.alias("meter_id"))
+             .agg(F.avg(_centre("left", "right")).alias("x"), F.avg(_centre("top", "bottom")).alias("y")))
+    return boxes.join(registry.select("meter_id", trimmed("description").alias("text")), "meter_id")
+
+
+def text_labels(elements: DataFrame) -> DataFrame:
+    """Labels that may name a meter, unit captions left out; ``linked`` tells those that lead somewhere already."""
+    text = trimmed("text")
+    return elements.where((F.col("type") == "text") & (text != "") & ~text.isin(*UNIT_CAPTIONS)).select(
+        "layout_id", F.col("name").alias("element"), text.alias("text"), _centre("left", "right").alias("x"),
+        _centre("top", "bottom").alias("y"), (F.coalesce(F.size("links"), F.lit(0)) > 0).alias("linked"))
+
+
+def _near_texts(rows: DataFrame, key: str) -> DataFrame:
+    """One row per text and string with one character left out, with the text's number among equal ones."""
+    order = Window.partitionBy("layout_id", "text").orderBy("y", "x", key)
+    shorter = F.transform(F.sequence(F.lit(0), F.length("text")), lambda i: F.xxhash64(
+        F.concat(F.substr("text", F.lit(1), i), F.substr("text", i + 2))))
+    forms = F.array_distinct(F.array_append(shorter, F.xxhash64("text")))
+    return rows.withColumn("nth", F.row_number().over(order)).select(
+        "layout_id", key, "text", "nth", F.explode(forms).alias("form"))
+
+
+def _best_for_both(pairs: DataFrame, cost: str) -> DataFrame:
+    """Pairs in which the label is the meter's cheapest and the meter the label's; each has only a few to choose from."""
+    label, meter = F.struct(cost, "element"), F.struct(cost, "meter_id")
+    return (pairs.withColumn("_label", F.min(label).over(Window.partitionBy("layout_id", "meter_id")))
+            .withColumn("_meter", F.min(meter).over(Window.partitionBy("layout_id", "element")))
+            .where((F.col("_label.element") == F.col("element")) & (F.col("_meter.meter_id") == F.col("meter_id"))))
+
+
+def match_by_text(meters: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links (layout_id, meter_id, element, text, score) between equal or nearly equal texts."""
+    left = _near_texts(meters, "meter_id").withColumnRenamed("text", "description")
+    pairs = left.join(_near_texts(labels, "element"), ["layout_id", "form", "nth"]).select(
+        "layout_id", "meter_id", "element", "text", "description").distinct()
+    longest = F.greatest(F.length("text"), F.length("description"))
+    scored = pairs.withColumn("score", 1 - F.levenshtein("text", "description") / longest).where(F.col("score") >= MIN_SCORE)
+    return _best_for_both(scored.withColumn("cost", 1 - F.col("score")), "cost").select(
+        "layout_id", "meter_id", "element", "text", "score")
+
+
+def match_by_distance(meters: DataFrame, labels: DataFrame, matched: DataFrame) -> DataFrame:
+    """Links (layout_id, meter_id, element, text, distance) from repeated labels left over to the nearest meter left over."""
+    repeated = labels.groupBy("layout_id", "text").agg(F.count("*").alias("n")).where("n > 1").select("layout_id", "text")
+    captions = (labels.join(repeated, ["layout_id", "text"]).join(matched, ["layout_id", "element"], "left_anti")
+                .select("layout_id", "element", "text", F.col("x").alias("lx"), F.col("y").alias("ly")))
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    captions = captions.withColumn("near", F.explode(around)).select(
+        "*", (F.floor(F.col("lx") / REACH) + F.col("near.i")).alias("column"),
+        (F.floor(F.col("ly") / REACH) + F.col("near.j")).alias("row"))
+    free = meters.join(matched, ["layout_id", "meter_id"], "left_anti").select(
+        "layout_id", "meter_id", "x", "y", F.floor(F.col("x") / REACH).alias("column"), F.floor(F.col("y") / REACH).alias("row"))
+    pairs = captions.join(free, ["layout_id", "column", "row"]).withColumn(
+        "distance", F.hypot(F.col("x") - F.col("lx"), F.col("y") - F.col("ly"))).where(F.col("distance") <= REACH)
+    return _best_for_both(pairs, "distance").select("layout_id", "meter_id", "element", "text", "distance")
+
+
+def label_mapping(elements: DataFrame, registry: DataFrame) -> DataFrame:
+    """For every meter on a layout the label that names it, linked already or not; ``element`` is null without one."""
+    meters, labels = boxed_meters(elements, registry), text_labels(elements)
+    by_text = match_by_text(meters, labels).select("layout_id", "meter_id", "element")
+    found = by_text.union(match_by_distance(meters, labels, by_text).select("layout_id", "meter_id", "element"))
+    return meters.select("layout_id", "meter_id", "text").join(found, ["layout_id", "meter_id"], "left")
 
 
 def apply_label_mapping(elements: DataFrame, mapping: DataFrame, template: str = LINK_TEMPLATE) -> DataFrame:
-    """Apply (layout_id, meter_id, element, text) links to layout elements, with an audit trail.
+    """What to do for each mapping row (layout_id, meter_id, element, text).
 
-    Per mapping row: 'missing' when the element does not exist, 'skipped' when it
-    already has links, otherwise 'linked' (text set to the canonical text and
-    one detail link added). Columns: layout_id, meter_id, element, action,
-    old_text, new_text, text_changed, links.
+    'missing' if the layout lacks the element, 'skipped' if it has links already,
+    otherwise 'linked', with the canonical text and a link to the meter.
     """
-    els = elements.select("layout_id", F.col("name").alias("element"), F.col("text").alias("old_text"),
-                          F.col("links").alias("old_links"))
-    j = mapping.select("layout_id", "meter_id", "element", F.col("text").alias("canonical")).join(
-        els, ["layout_id", "element"], "left")
-    exists = F.col("old_text").isNotNull() | F.col("old_links").isNotNull()
-    linked = F.col("old_links").isNotNull() & (F.size("old_links") > 0)
-    found = els.select("layout_id", "element", F.lit(True).alias("_found"))
-    j = j.join(found, ["layout_id", "element"], "left")
-    action = (F.when(F.col("_found").isNull(), F.lit("missing")).when(linked, F.lit("skipped"))
-              .otherwise(F.lit("linked")))
-    link = F.format_string(template.replace("{meter_id}", "%s"), F.col("meter_id"))
-    new_text = F.when(action == "linked", F.col("canonical")).otherwise(F.col("old_text"))
-    return j.select(
-        "layout_id", "meter_id", "element", action.alias("action"), "old_text", new_text.alias("new_text"),
-        ((action == "linked") & ~F.col("old_text").eqNullSafe(F.col("canonical"))).alias("text_changed"),
-        F.when(action == "linked", F.array(link)).otherwise(F.col("old_links")).alias("links"))
-
-
-def canonical_mapping(matches: DataFrame, registry: DataFrame) -> DataFrame:
-    """Matches with the registry description (trimmed) as the canonical label text."""
-    return matches.join(registry.select("meter_id", trimmed("description").alias("canonical")), "meter_id").select(
-        "layout_id", "meter_id", "element", F.col("canonical").alias("text"))
+    present = elements.select("layout_id", F.col("name").alias("element"), F.col("text").alias("old_text"),
+                              F.coalesce("links", F.array().cast("array<string>")).alias("old_links"))
+    rows = mapping.join(present, ["layout_id", "element"], "left")
+    action = (F.when(F.col("old_links").isNull(), "missing").when(F.size("old_links") > 0, "skipped").otherwise("linked"))
+    linked = F.col("action") == "linked"
+    link = F.replace(F.lit(template), F.lit("{meter_id}"), F.col("meter_id"))
+    return rows.withColumn("action", action).select(
+        "layout_id", "meter_id", "element", "action", "old_text", F.when(linked, F.col("text")).otherwise(F.col("old_text")).alias("new_text"),
+        (linked & ~F.col("old_text").eqNullSafe(F.col("text"))).alias("text_changed"),
+        F.when(linked, F.array(link)).otherwise(F.col("old_links")).alias("links"))
+
+
+def changed_layouts(elements: DataFrame, audit: DataFrame) -> DataFrame:
+    """All layout elements, with the text and links of those that the audit lists as linked."""
+    new = audit.where("action = 'linked'").select("layout_id", F.col("element").alias("name"), "new_text",
+                                                  F.col("links").alias("new_links"))
+    return elements.join(new, ["layout_id", "name"], "left").select(*[
+        F.coalesce(f"new_{c}", c).alias(c) if c in ("text", "links") else F.col(c) for c in elements.columns])

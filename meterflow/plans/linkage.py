@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators import linkage as LK
 from meterflow.sources.tables import Tables
 
 
-def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Meters on the layouts, and labels that lead nowhere yet."""
     t = Tables(spark, tables_dir)
-    return LK.match_labels(t.layout_elements, t.meter_registry)
+    return LK.boxed_meters(t.layout_elements, t.meter_registry), LK.text_labels(t.layout_elements).where("NOT linked")
 
 
 def match_labels_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each meter value box linked to its most similar unused label, greedily in meter order."""
-    return _matches(spark, tables_dir).where(F.col("method") == "text").select(
-        "layout_id", "meter_id", "element", "text", "score")
+    """Each meter on a layout with the free label whose text is nearest to its description."""
+    return LK.match_by_text(*_sides(spark, tables_dir))
 
 
 def match_labels_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated generic labels assigned to the nearest meter left unmatched by text."""
-    return _matches(spark, tables_dir).where(F.col("method") == "distance").select(
-        "layout_id", "meter_id", "element", "text", "distance")
+    """Repeated generic labels, each with the nearest meter that no text names."""
+    meters, labels = _sides(spark, tables_dir)
+    return LK.match_by_distance(meters, labels, LK.match_by_text(meters, labels).select("layout_id", "meter_id", "element"))
 
 
-def apply_label_mapping(spark: SparkSession, tables_dir: str, template: str = LK.LINK_TEMPLATE) -> DataFrame:
-    """Match labels, then set canonical text and detail links on the layouts, with an audit trail."""
+def apply_label_mapping(spark: SparkSession, tables_dir: str, template: str = LK.LINK_TEMPLATE,
+                        output: str | None = None) -> DataFrame:
+    """Set canonical texts and detail links on the layouts: one audit row per meter; ``output`` gets the changed layouts."""
     t = Tables(spark, tables_dir)
-    mapping = LK.canonical_mapping(LK.match_labels(t.layout_elements, t.meter_registry), t.meter_registry)
-    return LK.apply_label_mapping(t.layout_elements, mapping, template)
+    audit = LK.apply_label_mapping(t.layout_elements, LK.label_mapping(t.layout_elements, t.meter_registry), template)
+    if output:
+        LK.changed_layouts(t.layout_elements, audit).write.parquet(output)
+    return audit

@@ -2,63 +2,59 @@
 
 from __future__ import annotations
 
+import pytest
+
 from meterflow.operators import linkage as LK
 from meterflow.schemas import LAYOUT_ELEMENTS, METER_REGISTRY
 
-# Made-up layout: value boxes for three meters, one similar label, two repeated
-# generic labels and unit captions that must be ignored.
+# A made-up layout: one label with a typing error, two captions that repeat, one label linked before, a unit caption.
 ELEMENTS = [
-    ("L1", 0, "fib kW", "metric-value", None, "E-FIB_kW", (10.0, 80.0, 10.0, 80.0), None),
-    ("L1", 1, "fib PF", "metric-value", None, "E-FIB_PF", (10.0, 80.0, 14.0, 76.0), None),
-    ("L1", 2, "Label A", "text", "纖造", None, (10.0, 80.0, 5.0, 90.0), None),
-    ("L1", 3, "rsv kW", "metric-value", None, "E-RSV1_kW", (70.0, 20.0, 70.0, 20.0), None),
-    ("L1", 4, "spare near rsv", "text", "備用", None, (70.0, 20.0, 65.0, 30.0), None),
-    ("L1", 5, "spare far", "text", "備用", None, (40.0, 50.0, 40.0, 50.0), None),
+    ("L1", 0, "oven kW", "metric-value", None, "E-OVEN_kW", (10.0, 80.0, 10.0, 80.0), None),
+    ("L1", 1, "oven PF", "metric-value", None, "E-OVEN_PF", (10.0, 80.0, 14.0, 76.0), None),
+    ("L1", 2, "oven label", "text", " Bread ovem", None, (10.0, 80.0, 5.0, 90.0), None),
+    ("L1", 3, "free kW", "metric-value", None, "E-FREE_kW", (70.0, 20.0, 70.0, 20.0), None),
+    ("L1", 4, "near", "text", "unused", None, (70.0, 20.0, 65.0, 27.0), None),
+    ("L1", 5, "far", "text", "unused", None, (40.0, 50.0, 40.0, 50.0), None),
     ("L1", 6, "unit", "text", "PF", None, (0.0, 0.0, 0.0, 0.0), None),
-    ("L1", 7, "done", "text", "網印", None, (0.0, 90.0, 0.0, 90.0), ["/d/x"]),
-    ("L1", 8, "print kW", "metric-value", None, "E-PRINT_kW", (1.0, 90.0, 1.0, 90.0), None),
-]
-REGISTRY = [
-    ("E-FIB", "electricity", None, "G", "z", False, "織造", "{}", None),
-    ("E-RSV1", "electricity", None, "G", "z", False, "預留迴路1", "{}", None),
-    ("E-PRINT", "electricity", None, "G", "z", False, "網印", "{}", None),
+    ("L1", 7, "done", "text", "Lift", None, (0.0, 90.0, 0.0, 90.0), ["/d/x"]),
+    ("L1", 8, "lift kW", "metric-value", None, "E-LIFT_kW", (1.0, 90.0, 1.0, 90.0), None),
+    ("L1", 9, "lone kW", "metric-value", None, "E-LONE_kW", (90.0, 1.0, 1.0, 90.0), None),
 ]
-
-
-def _frames(spark):
-    els = spark.createDataFrame(ELEMENTS, LAYOUT_ELEMENTS)
-    reg = spark.createDataFrame(REGISTRY, METER_REGISTRY)
-    return els, reg
-
-
-def test_text_then_distance(spark):
-    els, reg = _frames(spark)
-    got = {(r.meter_id, r.element, r.method) for r in LK.match_labels(els, reg).collect()}
-    # 纖造 against 織造 has ratio 0.5 and matches; 預留迴路1 against 備用 has ratio 0 and
-    # is resolved by distance to the nearer repeated label; the already linked label is
-    # never a candidate, so E-PRINT stays unmatched by text and takes the other repeated label.
-    assert got == {("E-FIB", "Label A", "text"), ("E-RSV1", "spare near rsv", "distance"),
-                   ("E-PRINT", "spare far", "distance")}
-
-
-def test_apply_mapping_audit(spark):
-    els, reg = _frames(spark)
-    mapping = spark.createDataFrame(
-        [("L1", "E-FIB", "Label A", "織造"), ("L1", "E-PRINT", "done", "網印"), ("L1", "E-X", "nope", "x")],
-        "layout_id string, meter_id string, element string, text string")
-    rows = {r.meter_id: r for r in LK.apply_label_mapping(els, mapping).collect()}
-    assert rows["E-FIB"].action == "linked" and rows["E-FIB"].new_text == "織造" and rows["E-FIB"].text_changed
-    assert rows["E-FIB"].links == ["/d/meter-detail?var-meter=E-FIB"]
-    assert rows["E-PRINT"].action == "skipped" and rows["E-PRINT"].links == ["/d/x"]
-    assert rows["E-X"].action == "missing"
-
-
-def test_ties_go_to_first_label(spark):
-    els = spark.createDataFrame([
-        ("L", 0, "m kW", "metric-value", None, "E-A_kW", (0.0, 0.0, 0.0, 0.0), None),
-        ("L", 1, "first", "text", "AB", None, (0.0, 0.0, 0.0, 0.0), None),
-        ("L", 2, "second", "text", "AB", None, (0.0, 0.0, 0.0, 0.0), None),
-    ], LAYOUT_ELEMENTS)
-    reg = spark.createDataFrame([("E-A", "electricity", None, "G", "z", False, "AB", "{}", None)], METER_REGISTRY)
-    (row,) = LK.match_labels(els, reg).collect()
-    assert row.element == "first" and row.method == "text"
+REGISTRY = [(m, "electricity", None, "G", "z", False, text, "{}", None) for m, text in
+            (("E-OVEN", "Bread oven"), ("E-FREE", "Reserve 1"), ("E-LIFT", "Lift"), ("E-LONE", "Paint shop"))]
+
+
+@pytest.fixture
+def frames(spark):
+    return spark.createDataFrame(ELEMENTS, LAYOUT_ELEMENTS), spark.createDataFrame(REGISTRY, METER_REGISTRY)
+
+
+def test_text_then_distance(frames):
+    meters, labels = LK.boxed_meters(*frames), LK.text_labels(frames[0]).where("NOT linked")
+    by_text = LK.match_by_text(meters, labels)
+    assert [(r.meter_id, r.element, round(r.score, 2)) for r in by_text.collect()] == [("E-OVEN", "oven label", 0.9)]
+    by_distance = LK.match_by_distance(meters, labels, by_text.select("layout_id", "meter_id", "element"))
+    assert [(r.meter_id, r.element) for r in by_distance.collect()] == [("E-FREE", "near")]
+
+
+def test_audit_covers_every_meter_and_layouts_change(frames):
+    elements, registry = frames
+    audit = LK.apply_label_mapping(elements, LK.label_mapping(elements, registry), "/m/{meter_id}?scale=100%")
+    rows = {r.meter_id: r for r in audit.collect()}
+    assert {m: r.action for m, r in rows.items()} == {
+        "E-OVEN": "linked", "E-FREE": "linked", "E-LIFT": "skipped", "E-LONE": "missing"}
+    assert rows["E-OVEN"].new_text == "Bread oven" and rows["E-OVEN"].links == ["/m/E-OVEN?scale=100%"]
+    changed = {r.name: (r.text, r.links) for r in LK.changed_layouts(elements, audit).collect()}
+    assert len(changed) == len(ELEMENTS)
+    assert changed["oven label"] == ("Bread oven", ["/m/E-OVEN?scale=100%"])
+    assert changed["done"] == ("Lift", ["/d/x"]) and changed["far"] == ("unused", None)
+
+
+def test_repeated_texts_pair_in_reading_order(spark):
+    place = lambda y: (10.0, 80.0, y, 90.0 - y)
+    elements = spark.createDataFrame(
+        [("L", i, f"box {m}", "metric-value", None, f"{m}_kW", place(10.0 * i), None) for i, m in enumerate(("B", "A"))]
+        + [("L", 5 + i, f"label {i}", "text", "Pump", None, place(10.0 * i), None) for i in (0, 1)], LAYOUT_ELEMENTS)
+    registry = spark.createDataFrame([(m, "electricity", None, "G", "z", False, "Pump", "{}", None) for m in "AB"], METER_REGISTRY)
+    found = LK.match_by_text(LK.boxed_meters(elements, registry), LK.text_labels(elements))
+    assert {(r.meter_id, r.element) for r in found.collect()} == {("B", "label 0"), ("A", "label 1")}
