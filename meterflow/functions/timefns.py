@@ -113,5 +113,15 @@ def to_date_start(now: dt.datetime, unit: str) -> dt.datetime:
 
 
 def minute_ticks(start: str | dt.datetime, end: str | dt.datetime) -> Column:
-    """Array column of every whole UTC minute from start to end inclusive."""
-    return F.sequence(ts_lit(start), ts_lit(end), F.expr("INTERVAL 1 MINUTE"))
+    """Array column of every whole UTC minute from start to end inclusive; none if no whole minute lies between."""
+    first, last = whole_minutes(start, end)
+    if first > last:
+        return F.array().cast("array<timestamp>")
+    return F.transform(F.sequence(F.lit(first), F.lit(last), F.lit(MINUTE_US)), F.timestamp_micros)
+
+
+def whole_minutes(start: str | dt.datetime, end: str | dt.datetime) -> tuple[int, int]:
+    """The first and the last whole minute of a closed range, in epoch microseconds."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    first, last = ((parse_instant(x) - epoch) // dt.timedelta(microseconds=1) for x in (start, end))
+    return -(-first // MINUTE_US) * MINUTE_US, last // MINUTE_US * MINUTE_US

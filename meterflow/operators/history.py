@@ -36,22 +36,6 @@ def retention_stats(stored: DataFrame, table: str, keep_from: dt.date) -> DataFr
     ).select(F.lit(table).alias("table_name"), "rows_before", "rows_dropped", "rows_kept", "oldest_kept")
 
 
-def drop_expired_partitions(spark: SparkSession, table_name: str, keep_from: dt.date) -> list[str]:
-    """Drop every date partition before ``keep_from`` from a catalog table partitioned by ``date``.
-
-    Uses partition metadata only (``SHOW PARTITIONS``); the data files are
-    removed by the catalog. Returns the dropped partition values.
-    """
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table_name}").collect()]
-    dropped = []
-    for spec in parts:
-        value = spec.split("=", 1)[1]
-        if dt.date.fromisoformat(value) < keep_from:
-            spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (date = DATE'{value}')")
-            dropped.append(value)
-    return dropped
-
-
 def earliest_time(df: DataFrame) -> dt.datetime | None:
     """The table-wide minimum time (one scalar to the driver)."""
     return df.agg(F.min("time").alias("m")).first().m

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import trimmed
+from meterflow.functions.timefns import PERIODS
 from meterflow.operators import reports as R
 from meterflow.operators import series as S
 from meterflow.plans.sqltext import DAY, HOUR, bucket, trim, utc
@@ -39,9 +40,9 @@ SELECT 'flow_rate_kgh', {utc('time')}, meter_id, flow_rate_kgh FROM steam_readin
 
 
 def meter_detail(spark: SparkSession, tables_dir: str, pattern: str = "", fields: list[str] | None = None,
-                 start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
-    """Chosen gauge fields of electricity meters whose id contains a pattern."""
-    return S.meter_detail(Tables(spark, tables_dir).power_readings, pattern, fields, start, end)
+                 start: str = HISTORY_START, end: str = HISTORY_END, table: str = "power_readings") -> DataFrame:
+    """Chosen fields of meters whose id contains a pattern, from any history table such as ``energy_counters``."""
+    return S.meter_detail(Tables(spark, tables_dir)[table], pattern, fields, start, end)
 
 
 METER_DETAIL_SQL = f"""
@@ -92,19 +93,21 @@ FROM (SELECT DISTINCT * FROM power_readings WHERE {_CLOSED}) GROUP BY meter_id
 """
 
 
-def split_series(spark: SparkSession, tables_dir: str, max_columns: int = 1000) -> DataFrame:
-    """Power per minute with one column per registered electricity meter (ids as column names).
+def split_series(spark: SparkSession, tables_dir: str, by: str = "meter", keys: list[str] | None = None) -> DataFrame:
+    """One row per minute and one column per series, named by its key.
 
-    The column list comes from the registry - a dimension table whose size is
-    checked against ``max_columns`` - so the pivot needs no extra pass over the
-    readings to discover its values.
+    ``by="meter"`` shows the mean power of electricity meters, ``by="gateway"``
+    whether a connection attempt failed. ``keys`` chooses series; without it every
+    key found in the readings gets a column, registered or not.
     """
     t = Tables(spark, tables_dir)
-    ids = [r.meter_id for r in t.meter_registry.where(F.col("meter_type") == "electricity")
-           .select("meter_id").orderBy("meter_id").limit(max_columns + 1).collect()]
-    if len(ids) > max_columns:
-        raise ValueError(f"more than {max_columns} series; choose a subset of meters")
-    return S.split_series(t.power_readings, "meter_id", "power_kw", ids)
+    if by == "gateway":
+        series, key, value, agg = t.gateway_status.withColumn("failed", (~F.col("is_connected")).cast("int")), "gateway_name", "failed", "max"
+    else:
+        series, key, value, agg = t.power_readings, "meter_id", "power_kw", "avg"
+    if keys is None:  # the columns of the result, so their names have to be known here
+        keys = sorted(r[0] for r in series.select(key).distinct().collect())
+    return S.split_series(series.where(F.col(key).isin(keys)) if len(keys) <= 100 else series, key, value, keys, agg=agg)
 
 
 def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,9 +279,10 @@ FROM j WHERE rn = 1
 """
 
 
-def restrict_to_period(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def restrict_to_period(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
+                       periods: tuple[str, ...] = PERIODS) -> DataFrame:
     """Electricity counter rows inside each named calendar period, with bounds and buckets."""
-    return R.restrict_to_period(Tables(spark, tables_dir).energy_counters, as_of)
+    return R.restrict_to_period(Tables(spark, tables_dir).energy_counters, as_of, periods)
 
 
 # Period bounds for as_of 2025-03-09 22:00 UTC (a Sunday).

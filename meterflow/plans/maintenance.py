@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.timefns import utc_date
 from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
 from meterflow.plans.sqltext import trim, utc
@@ -139,28 +140,33 @@ TABLE_COVERAGE_SQL = "\nUNION ALL ".join(
     f"count(*) AS rows FROM {name}" for name, col in COVERAGE_TABLES.items())
 
 
-def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF, days: int = 180) -> DataFrame:
+def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF, days: int = 180,
+                    prefix: str | None = None) -> DataFrame:
     """Expire whole UTC days older than the retention window from the five raw history tables.
 
-    The tables are loaded into date-partitioned catalog tables made by this run;
-    expired dates are dropped as partitions (metadata only, no row rewrite).
-    Rollups, the registry and monitoring tables are not touched. Returns one
-    row of counts per table, measured before the drop.
+    The history is loaded into new catalog tables partitioned by date, which own
+    their files: dropping an expired date removes its data and rewrites nothing.
+    With a ``prefix`` the tables stay as ``<prefix>_<name>``; without one they are
+    removed at the end. A table that exists already is an error and is left alone,
+    since only data that this run has written may be removed.
+    Rollups, the registry and monitoring tables are not touched. Returns one row of
+    counts per table, measured before the drop.
     """
     t = Tables(spark, tables_dir)
     keep_from = HI.retention_cutoff(as_of, days)
-    run = uuid.uuid4().hex[:10]
-    base = fresh_dir(spark, "history-store")
+    names = {name: f"{prefix or 'history_' + uuid.uuid4().hex[:10]}_{name}" for name in HISTORY_TABLES}
 
     def expire(name: str):
-        path = os.path.join(base, name)
-        stored = HI.store_partitioned(t[name], path)
-        stats = HI.retention_stats(stored, name, keep_from).first()
-        table = f"history_{run}_{name}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLES[name].fields)
-        spark.sql(f"CREATE TABLE {table} ({cols}, `date` date) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        HI.drop_expired_partitions(spark, table, keep_from)
+        table = names[name]
+        (t[name].withColumn("date", utc_date("time")).repartition("date")
+         .write.format("parquet").partitionBy("date").mode("error").saveAsTable(table))
+        stats = HI.retention_stats(spark.table(table), name, keep_from).first()
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            day = partition.removeprefix("date=")
+            if day < keep_from.isoformat():
+                spark.sql(f"ALTER TABLE {table} DROP PARTITION (date = DATE'{day}')")
+        if not prefix:
+            spark.sql(f"DROP TABLE {table}")
         return stats
 
     rows = run_concurrently([lambda n=name: expire(n) for name in HISTORY_TABLES])

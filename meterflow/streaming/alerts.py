@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterflow.functions.timefns import MINUTE_US, parse_instant
+from meterflow.functions.timefns import MINUTE_US, parse_instant, whole_minutes
 
 STATE_OUT = "tick_us long, state string, from_state string"
 _US = 1_000_000
@@ -66,7 +66,7 @@ def _schedule(state: GroupState, next_tick: int, end_us: int) -> None:
 
 def heartbeat_states(start, end, max_age_s: float = 300.0, hold_minutes: int = 2):
     """State function for the silence alert; input column heartbeat_us (epoch micros, nullable)."""
-    start_us, end_us = _us(start), _us(end)
+    start_us, end_us = whole_minutes(start, end)
     hold_us, age_us = hold_minutes * 60 * _US, int(max_age_s * _US)
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -110,7 +110,7 @@ def heartbeat_states(start, end, max_age_s: float = 300.0, hold_minutes: int = 2
 
 def gateway_states(start, end, window_minutes: int = 5, hold_minutes: int = 1):
     """State function for the disconnection alert; input column failure_us (epoch micros of a failure, else null)."""
-    start_us, end_us = _us(start), _us(end)
+    start_us, end_us = whole_minutes(start, end)
     hold_us, win_us = hold_minutes * 60 * _US, window_minutes * 60 * _US
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

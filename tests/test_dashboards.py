@@ -10,6 +10,7 @@ import pytest
 from meterflow.operators import series as S
 from meterflow.plans import dashboards as D
 from meterflow.plans import rollups as RP
+from meterflow.sources.tables import Tables
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -89,10 +90,21 @@ def test_threshold_band_edges(spark):
 
 def test_split_series_has_a_column_per_meter(spark):
     out = D.split_series(spark, tables_dir("sf0.001"))
-    assert out.columns[0] == "time" and len(out.columns) > 2
+    readings = {r[0] for r in Tables(spark, tables_dir("sf0.001")).power_readings.select("meter_id").distinct().collect()}
+    assert out.columns[0] == "time" and set(out.columns[1:]) == readings
     assert out.count() > 0
 
 
+def test_split_series_takes_many_meters_and_gateways(spark, tmp_path):
+    rows = spark.range(1001).selectExpr("timestamp '2025-03-09 10:00:00' AS time", "concat('E-', id) AS meter_id",
+                                        "double(id) AS power_kw", "1d AS voltage", "1d AS current_a", "1d AS power_factor")
+    rows.write.parquet(str(tmp_path / "power_readings.parquet"))
+    (row,) = D.split_series(spark, str(tmp_path)).collect()
+    assert len(row) == 1002 and row["E-1000"] == 1000.0
+    gateways = D.split_series(spark, tables_dir("sf0.001"), by="gateway")
+    assert len(gateways.columns) > 1 and gateways.count() > 0
+
+
 def test_refresh_replaces_only_window_buckets(spark, tmp_path):
     # Two hourly buckets per row set; the 09:00 and 10:00 buckets are refreshed at 12:00.
     def ts(h, m=0):

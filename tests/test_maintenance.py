@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
+import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
 from meterflow.plans import maintenance as MT
-from meterflow.schemas import METER_REGISTRY
+from meterflow.schemas import HISTORY_TABLES, METER_REGISTRY
 from meterflow.sources import copytext as CT
 from tests.conftest import assert_same_rows, duck, tables_dir
 
@@ -42,6 +46,25 @@ def test_retention_with_short_window_drops_whole_days(spark):
         assert r.oldest_kept.date() >= dt.date(2025, 3, 7)
 
 
+def test_retention_removes_the_files_of_expired_days(spark):
+    prefix = "kept_" + uuid.uuid4().hex[:8]
+    path = tables_dir("sf0.001")
+    try:
+        first = {r.table_name: r for r in MT.apply_retention(spark, path, days=3, prefix=prefix).collect()}
+        files = [f for name in HISTORY_TABLES for f in spark.table(f"{prefix}_{name}").inputFiles()]
+        assert files and min(re.search(r"date=([0-9-]+)", f)[1] for f in files) == "2025-03-07"
+        folder = files[0].split("/date=")[0].removeprefix("file:").replace("///", "/")
+        assert min(d for d in os.listdir(folder) if d.startswith("date=")) == "date=2025-03-07"
+        assert first["power_readings"].rows_dropped > 0
+        assert all(spark.table(f"{prefix}_{n}").count() == r.rows_kept for n, r in first.items())
+        with pytest.raises(AnalysisException):  # tables of an earlier run are never touched
+            MT.apply_retention(spark, path, days=1, prefix=prefix)
+        assert all(spark.table(f"{prefix}_{n}").count() == r.rows_kept for n, r in first.items())
+    finally:
+        for name in HISTORY_TABLES:
+            spark.sql(f"DROP TABLE IF EXISTS {prefix}_{name}")
+
+
 def test_register_meters_is_idempotent(spark):
     path = tables_dir("odd")
     from meterflow.sources.tables import Tables

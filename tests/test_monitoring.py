@@ -8,6 +8,7 @@ import struct
 import pytest
 
 from meterflow.functions.decode import decode_float
+from meterflow.functions.timefns import whole_minutes
 from meterflow.operators import alerts as A
 from meterflow.operators import frames as FR
 from meterflow.plans import ingest as I
@@ -54,6 +55,16 @@ def test_heartbeat_alert_timeline(spark):
     assert states[5] == "Normal" and states[6] == "Pending" and states[7] == "Pending" and states[8] == "Alerting"
 
 
+def test_alert_ticks_are_whole_minutes(spark):
+    status = spark.createDataFrame([(_utc(0, 2, 10), "G1", "modbus", False, "timeout")],
+                                   "time timestamp, gateway_name string, connection_type string, is_connected boolean, "
+                                   "error_message string")
+    odd, even = (sorted((r.tick, r.state) for r in A.gateway_alert(status, start, end).collect())
+                 for start, end in ((_utc(0, 0, 30), _utc(0, 9, 30)), (_utc(0, 1), _utc(0, 9))))
+    assert odd == even and "Alerting" in {state for _, state in odd}
+    assert whole_minutes(_utc(0, 0, 30), _utc(0, 9, 30)) == whole_minutes(_utc(0, 1), _utc(0, 9))
+
+
 def test_gateway_alert_timeline(spark):
     status = spark.createDataFrame([(_utc(0, 0, 30), "G1", "modbus", False, "timeout"),
                                     (_utc(0, 3), "G1", "modbus", True, None)],
