@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.store import stored
+from meterflow.llm.words import content_key
 
 SEED = 42
 SHINGLE = 3
@@ -179,12 +180,13 @@ def one_of_each_group(documents: DataFrame, text: str = "text", doc_id: str = "d
                       max_bits: int = MAX_BITS) -> DataFrame:
     """The input rows without near-duplicates: of each group the row with the smallest id stays.
 
-    If several rows carry that id, one of them stays. A group whose ids are all
-    null is represented by one row without an id.
+    Rows without an id come last. Where rows of a group share the smallest id, the
+    digest of the text decides, and of equal rows one stays. Rows with the same id but
+    texts that are no near-duplicates are in groups of their own, so each stays.
     """
-    key = "_kept_id"
-    lowest = F.lit(-(1 << 63)).cast("long")  # stands for a null id
-    chosen = near_duplicates(documents, text, doc_id, shingle, max_bits).select(
-        F.coalesce(F.col("component_id").cast("long"), lowest).alias(key)).distinct()
-    return (documents.withColumn(key, F.coalesce(F.col(doc_id).cast("long"), lowest))
-            .join(chosen, key, "left_semi").dropDuplicates([key]).drop(key))
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("id"),
+                     content_key(F.col(text)).alias("content"))
+    rows = documents.select(order.alias("row"), F.struct("*").alias("document"))
+    chosen = near_duplicates(rows.select("row", f"document.`{text}`"), text, "row", shingle, max_bits).select(
+        F.col("component_id").alias("row")).distinct()
+    return rows.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

@@ -134,6 +134,13 @@ def test_one_document_of_each_group_stays(docs, none):
     assert simhash.one_of_each_group(none).count() == 0
 
 
+def test_rows_that_share_an_id_but_not_a_text_stay(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(50)) for w in ("word", "term"))
+    rows = [(1, first), (1, second), (1, second), (None, first), (None, "one more text"), (None, "and another one")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (1, second), (None, "one more text"), (None, "and another one")])
+
+
 def test_shards_fit_their_limit(spark, docs, none):
     hot = docs.union(docs.where("doc_id = 5").crossJoin(spark.range(400)).drop("id"))  # one row repeated many times
     sizes, rows = Counter(), Counter()
