@@ -62,10 +62,6 @@ def utc_date(col: Column | str) -> Column:
     return F.date_from_unix_date((floor_micros(col, DAY_US) / F.lit(DAY_US)).cast("int"))
 
 
-def date_start(date_col: Column) -> Column:
-    """00:00 UTC of a date, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(date_col).cast("long") * F.lit(DAY_US))
-
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microsecond fraction."""

@@ -217,7 +217,3 @@ def ranked_zones(counters: DataFrame, registry: DataFrame) -> DataFrame:
     # One row per zone: a global window over a dimension-sized table.
     order = Window.orderBy(F.col("kwh_consumed").desc(), F.col("zone").asc())
     return ranked.withColumn("rank", F.row_number().over(order).cast("int"))
-
-
-def percent_expr(part: Column, whole: Column) -> Column:
-    return F.try_divide(F.lit(100.0) * part, whole)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.decode import is_finite
-from meterflow.functions.timefns import HOUR_US, bucket_start, parse_instant, ts_lit
+from meterflow.functions.timefns import bucket_start, parse_instant, ts_lit
 
 # name -> (value columns of the raw table, aggregate expressions)
 ROLLUPS = {
@@ -74,12 +74,3 @@ def refreshed_rollup(stored: DataFrame, raw: DataFrame, as_of: str | dt.datetime
     fresh = hourly_rollup(window_rows, name)
     in_window = (F.col("bucket") >= ts_lit(start)) & (F.col("bucket") < ts_lit(end))
     return stored.where(~in_window).unionByName(fresh.select(*stored.columns))
-
-
-def rollup_hours(as_of: str | dt.datetime) -> list[dt.datetime]:
-    start, end = refresh_window(as_of)
-    hours = []
-    while start < end:
-        hours.append(start)
-        start += dt.timedelta(microseconds=HOUR_US)
-    return hours

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import trimmed
-from meterflow.functions.timefns import PERIODS
+from meterflow.functions.timefns import PERIODS, period_bounds
 from meterflow.operators import reports as R
 from meterflow.operators import series as S
 from meterflow.plans.sqltext import DAY, HOUR, bucket, trim, utc
@@ -22,7 +22,7 @@ ORDER_KEYS = ("time", "meter_id", "power_kw", "voltage", "current_a", "power_fac
 
 def range_scan(spark: SparkSession, tables_dir: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
     """Raw power, water flow and steam flow in a closed range, as one long table."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir).between(start, end)
     return S.range_scan({"power_kw": (t.power_readings, "power_kw"),
                          "flow_rate_m3h": (t.water_readings, "flow_rate_m3h"),
                          "flow_rate_kgh": (t.steam_readings, "flow_rate_kgh")}, start, end)
@@ -42,7 +42,7 @@ SELECT 'flow_rate_kgh', {utc('time')}, meter_id, flow_rate_kgh FROM steam_readin
 def meter_detail(spark: SparkSession, tables_dir: str, pattern: str = "", fields: list[str] | None = None,
                  start: str = HISTORY_START, end: str = HISTORY_END, table: str = "power_readings") -> DataFrame:
     """Chosen fields of meters whose id contains a pattern, from any history table such as ``energy_counters``."""
-    return S.meter_detail(Tables(spark, tables_dir)[table], pattern, fields, start, end)
+    return S.meter_detail(Tables(spark, tables_dir).between(start, end)[table], pattern, fields, start, end)
 
 
 METER_DETAIL_SQL = f"""
@@ -54,7 +54,7 @@ FROM power_readings WHERE {_CLOSED}
 def power_factor_series(spark: SparkSession, tables_dir: str, pattern: str = "",
                         start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
     """Signed and absolute power factor beside power."""
-    return S.power_factor_series(Tables(spark, tables_dir).power_readings, pattern, start, end)
+    return S.power_factor_series(Tables(spark, tables_dir).between(start, end).power_readings, pattern, start, end)
 
 
 POWER_FACTOR_SERIES_SQL = f"""
@@ -66,7 +66,7 @@ FROM power_readings WHERE {_CLOSED}
 def last_non_null(spark: SparkSession, tables_dir: str, start: str = HISTORY_START,
                   end: str = HISTORY_END) -> DataFrame:
     """Per meter, the newest usable value of each gauge field in a range."""
-    return S.last_non_null(S.in_range(Tables(spark, tables_dir).power_readings, start, end))
+    return S.last_non_null(S.in_range(Tables(spark, tables_dir).between(start, end).power_readings, start, end))
 
 
 def _newest_usable(c: str) -> str:
@@ -83,7 +83,7 @@ FROM power_readings WHERE {_CLOSED} GROUP BY meter_id
 def series_summary(spark: SparkSession, tables_dir: str, start: str = HISTORY_START,
                    end: str = HISTORY_END) -> DataFrame:
     """Legend statistics per electricity meter power series."""
-    return S.series_summary(S.in_range(Tables(spark, tables_dir).power_readings, start, end))
+    return S.series_summary(S.in_range(Tables(spark, tables_dir).between(start, end).power_readings, start, end))
 
 
 SERIES_SUMMARY_SQL = f"""
@@ -279,10 +279,16 @@ FROM j WHERE rn = 1
 """
 
 
+def _tables_of_periods(spark: SparkSession, tables_dir: str, as_of: str, periods: tuple[str, ...]) -> Tables:
+    """The tables, without days outside the calendar periods."""
+    bounds = [b for b in (period_bounds(p, as_of) for p in periods) if b]
+    return Tables(spark, tables_dir).between(min((b[0] for b in bounds), default=None), max((b[1] for b in bounds), default=None))
+
+
 def restrict_to_period(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
                        periods: tuple[str, ...] = PERIODS) -> DataFrame:
     """Electricity counter rows inside each named calendar period, with bounds and buckets."""
-    return R.restrict_to_period(Tables(spark, tables_dir).energy_counters, as_of, periods)
+    return R.restrict_to_period(_tables_of_periods(spark, tables_dir, as_of, periods).energy_counters, as_of, periods)
 
 
 # Period bounds for as_of 2025-03-09 22:00 UTC (a Sunday).
@@ -306,7 +312,7 @@ FROM energy_counters c JOIN {_PERIODS}
 def period_report(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
                   zones: list[str] | None = None) -> DataFrame:
     """Electricity report per submeter and calendar bucket for the five periods."""
-    t = Tables(spark, tables_dir)
+    t = _tables_of_periods(spark, tables_dir, as_of, PERIODS)
     return R.period_report(t.energy_counters, t.meter_registry, as_of, zones=zones).select(
         "period", "time", "meter_id", "description", "value")
 
@@ -322,7 +328,7 @@ GROUP BY 1, 2, 3, 4
 
 def report_matrix(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """This week's electricity report per day and meter, with a total row per meter."""
-    t = Tables(spark, tables_dir)
+    t = _tables_of_periods(spark, tables_dir, as_of, ("this_week",))
     cells = R.period_report(t.energy_counters, t.meter_registry, as_of, periods=("this_week",))
     return R.report_matrix(cells)
 

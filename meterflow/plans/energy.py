@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.functions.timefns import parse_instant, to_date_start
 from meterflow.operators import consumption as C
 from meterflow.plans.sqltext import DAY, HOUR, MINUTE, QUARTER, bucket, trim
 from meterflow.sources.tables import Tables
@@ -117,7 +118,7 @@ SELECT time, description, total_m3 FROM minutes
 
 def water_consumption(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Water used per description for the year, month, week and day to date."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir).between(to_date_start(parse_instant(as_of), "year"), as_of)
     return C.water_consumption(t.water_counters, t.meter_registry, as_of).select("period", "description", "m3")
 
 

@@ -71,9 +71,5 @@ TABLES: dict[str, T.StructType] = {
     "layout_elements": LAYOUT_ELEMENTS,
 }
 
-# The five raw history tables: (name, value column of the counter or gauge).
+# The five raw history tables.
 HISTORY_TABLES = ("power_readings", "energy_counters", "water_readings", "water_counters", "steam_readings")
-COUNTER_VALUE = {"energy_counters": "total_kwh", "water_counters": "total_m3"}
-GAUGE_TABLE_OF_TYPE = {"electricity": "power_readings", "water": "water_readings", "steam": "steam_readings"}
-
-# Columns of the hourly rollups.

@@ -1,42 +1,78 @@
 """Typed readers for the metering tables stored as Parquet.
 
-A table ``name`` lives at ``<tables_dir>/<name>.parquet`` (a file or a folder
-of part files). Reading with the explicit schema keeps column order stable and
-lets Catalyst prune columns and push filters into the scan.
+A table ``name`` lives at ``<tables_dir>/<name>.parquet``: a file, a folder of part
+files, or a folder partitioned by ``date``, as ingest writes it. Reading with the
+explicit schema keeps the columns the same for all of them and lets Catalyst prune
+columns and push filters into the scan.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meterflow.schemas import TABLES
+from meterflow.functions.timefns import UTC, parse_instant
+from meterflow.schemas import HISTORY_TABLES, TABLES
+from meterflow.session import fresh_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one metering table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Read one metering table with its declared schema.
+
+    Ingest stores readings in batches with the time each was received. Of several
+    readings of one meter and time, the one received last is returned. ``dates``
+    skips the other partitions of tables stored by date.
+    """
+    schema = TABLES[name]
+    if name not in HISTORY_TABLES:
+        return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.names)
+    stored = T.StructType([*schema.fields, T.StructField("received_at", T.TimestampType())])
+    table = spark.read.schema(stored).parquet(table_path(tables_dir, name))
+    if dates and "date" in table.columns:
+        table = table.where(F.col("date").between(*dates))
+    if "batch" in table.columns:
+        values = [c for c in schema.names if c not in ("time", "meter_id")]
+        newest = F.max(F.struct("received_at", *values)).alias("newest")
+        table = table.groupBy("time", "meter_id").agg(newest).select("time", "meter_id", "newest.*")
+    return table.select(*schema.names)
 
 
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).power_readings`` reads that table."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, dates: tuple[dt.date, dt.date] | None = None):
         self.spark = spark
         self.dir = tables_dir
+        self.dates = dates
+
+    def between(self, start: str | dt.datetime | None, end: str | dt.datetime | None) -> Tables:
+        """The same tables for a closed time range: days outside it are not read where a table is stored by date.
+
+        Rows of the first and last day stay whole, so the range itself must still be applied.
+        """
+        if start is None or end is None:
+            return self
+        first, last = (parse_instant(x).astimezone(UTC).date() for x in (start, end))
+        return Tables(self.spark, self.dir, (first, last))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.dir, name)
+            return self[name]
         raise AttributeError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.dir, name)
+        return read_table(self.spark, self.dir, name, self.dates)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
@@ -47,3 +83,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
         df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A table written once to a new work folder, for several outputs; the folder goes when the block ends."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    try:
+        yield write_table(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

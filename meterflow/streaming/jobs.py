@@ -19,7 +19,7 @@ from meterflow.functions.timefns import DAY_US, HOUR_US, bucket_start, utc_date
 from meterflow.operators import frames as FR
 from meterflow.operators.rollups import hourly_rollup
 from meterflow.sources import facts
-from meterflow.sources.tables import write_table
+from meterflow.sources.tables import staged
 from meterflow.streaming import alerts as SA
 
 
@@ -47,8 +47,8 @@ def start_frame_ingest(frames: DataFrame, wiring: DataFrame, register_map: DataF
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = FR.decode_wide(FR.resolve(FR.distinct_frames(batch), wiring), specs)
-        staged = write_table(decoded, os.path.join(sink_dir, "_staging", f"batch={batch_id}"))
-        facts.write_ingest_batch(staged, sink_dir, batch_id)
+        with staged(decoded, "decoded-frames") as rows:
+            facts.write_ingest_batch(rows, sink_dir, batch_id)
 
     writer = frames.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()

@@ -146,6 +146,9 @@ def test_meter_uptime_counts_answered_failed_and_missed_polls(spark):
         ("2024-01-01", "W-B"): (2, 0, 1, 1, 0.0),
         ("2024-01-02", "W-A"): (1, 0, 0, 1, 0.0),
         ("2024-01-02", "W-B"): (1, 1, 0, 0, 1.0),
+        # Its gateway never delivered a frame.
+        ("2024-01-01", "W-C"): (None, 0, 0, None, None),
+        ("2024-01-02", "W-C"): (None, 0, 0, None, None),
     }
 
 
@@ -175,6 +178,8 @@ def test_meter_uptime_matches_brute_force(spark, which):
                     e[1] += 1
                 elif state is False:
                     e[2] += 1
+    for _, m in meters[~meters["gateway"].isin(pairs["gateway"])].iterrows():
+        want |= {(str(day), m["gateway"], m["meter_id"]): [None, 0, 0] for day in run["day"]}
     got = {(str(r.day), r.gateway, r.meter_id): [r.expected_polls, r.answered_polls, r.failed_polls]
            for r in FR.meter_uptime_daily(t.poll_rounds, t.register_frames, t.gateway_wiring, specs).collect()}
     assert got == want and len(got) > 0
