@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.store import stored
+
 # Lengths are summed in blocks first, so that no task needs the whole histogram.
 BLOCK = 1024
 
@@ -23,6 +25,8 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     fit, and ``share_fitting`` the quantile of the limit.
     """
     counts = lengths.groupBy(F.col(column).cast("long").alias("length")).agg(F.count("*").alias("n_docs"))
+    # Stored, because it is read twice and must not encode the texts again.
+    counts = stored(counts, "length-counts")
     counts = counts.withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn("tokens", F.col("length") * F.col("n_docs"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
