@@ -165,13 +165,15 @@ def counter_steps(counters: DataFrame, value: str, keys: tuple[str, ...] = ("met
     return with_previous(rows, list(keys), "time", [value], order=["time", value], chunk=chunk)
 
 
-def reset_aware_consumption(counters: DataFrame, value: str = "total_kwh", width: str = "1 hour") -> DataFrame:
+def reset_aware_consumption(counters: DataFrame, value: str = "total_kwh", width: str = "1 hour",
+                            chunk: str = "1 hour") -> DataFrame:
     """Additive consumption per (bucket, meter): positive steps between consecutive
     readings credited to the later reading's bucket; ``resets`` counts backward steps.
 
-    Summed over buckets the result is the same for every width.
+    Summed over buckets the result is the same for every width. ``chunk`` bounds the
+    readings of one meter that a task orders at a time.
     """
-    steps = counter_steps(counters, value).withColumn("step", F.col(value) - F.col(f"prev_{value}"))
+    steps = counter_steps(counters, value, chunk=chunk).withColumn("step", F.col(value) - F.col(f"prev_{value}"))
     return (steps.groupBy(bucket_start("time", width).alias("bucket"), "meter_id")
             .agg(F.coalesce(F.sum(F.greatest(F.col("step"), F.lit(0.0))), F.lit(0.0)).alias("consumed"),
                  F.count_if(F.col("step") < 0).cast("int").alias("resets")))

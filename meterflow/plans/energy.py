@@ -148,10 +148,11 @@ FROM z
 """
 
 
-def reset_aware_consumption(spark: SparkSession, tables_dir: str, width: str = "1 hour") -> DataFrame:
+def reset_aware_consumption(spark: SparkSession, tables_dir: str, width: str = "1 hour",
+                            chunk: str = "1 hour") -> DataFrame:
     """Additive consumption per meter and bucket from positive counter steps, with resets seen."""
     t = Tables(spark, tables_dir)
-    return C.reset_aware_consumption(t.energy_counters, "total_kwh", width).select(
+    return C.reset_aware_consumption(t.energy_counters, "total_kwh", width, chunk).select(
         "bucket", "meter_id", "consumed", "resets")
 
 
