@@ -7,6 +7,7 @@ the session time zone is, stay inside whole-stage codegen and never need a UDF.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,9 +53,16 @@ def floor_micros(col: Column | str, width_us: int) -> Column:
     return us - F.pmod(us, F.lit(width_us).cast("long"))
 
 
-def bucket_start(col: Column | str, width: str | int | dt.timedelta) -> Column:
-    """Start of the aligned UTC bucket of the given width (minute, 15 minutes, hour, day)."""
-    return F.timestamp_micros(floor_micros(col, width_micros(width)))
+def bucket_start(col: Column | str, width: str | int | dt.timedelta, tz: str = "UTC") -> Column:
+    """Start of the aligned bucket of the given width (minute, 15 minutes, hour, day) on the clock of ``tz``."""
+    width_us = width_micros(width)
+    if tz == "UTC":
+        return F.timestamp_micros(floor_micros(col, width_us))
+    local = F.from_utc_timestamp(col, tz)
+    if width_us < DAY_US:
+        return F.timestamp_micros(F.unix_micros(F.col(col) if isinstance(col, str) else col)
+                                  - F.pmod(F.unix_micros(local), F.lit(width_us).cast("long")))
+    return F.to_utc_timestamp(F.timestamp_micros(floor_micros(local, width_us)), tz)
 
 
 def utc_date(col: Column | str) -> Column:
@@ -68,13 +76,13 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS))
 
 
-def period_bounds(period: str, as_of: str | dt.datetime) -> tuple[dt.datetime, dt.datetime, str] | None:
-    """Half-open UTC bounds and bucket width of a named calendar period.
+def period_bounds(period: str, as_of: str | dt.datetime, tz: str = "UTC") -> tuple[dt.datetime, dt.datetime, str] | None:
+    """Half-open bounds, in UTC, and bucket width of a named period of the calendar of ``tz``.
 
     ``today`` has hourly buckets; ``this_week`` / ``last_week`` (weeks start on
     Monday), ``this_month`` / ``last_month`` daily ones. Unknown names give None.
     """
-    now = parse_instant(as_of).astimezone(UTC)
+    now = parse_instant(as_of).astimezone(ZoneInfo(tz))
     day = now.replace(hour=0, minute=0, second=0, microsecond=0)
     week = day - dt.timedelta(days=day.weekday())
     month = day.replace(day=1)
@@ -87,7 +95,10 @@ def period_bounds(period: str, as_of: str | dt.datetime) -> tuple[dt.datetime, d
         "this_month": (month, next_month, "1 day"),
         "last_month": (prev_month, month, "1 day"),
     }
-    return table.get(period)
+    if period not in table:
+        return None
+    start, end, width = table[period]
+    return start.astimezone(UTC), end.astimezone(UTC), width
 
 
 PERIODS = ("today", "this_week", "this_month", "last_week", "last_month")

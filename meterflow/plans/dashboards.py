@@ -10,7 +10,8 @@ from meterflow.functions.timefns import PERIODS, period_bounds
 from meterflow.operators import reports as R
 from meterflow.operators import series as S
 from meterflow.plans.sqltext import DAY, HOUR, bucket, trim, utc
-from meterflow.sources.tables import Tables
+from meterflow.session import fresh_dir
+from meterflow.sources.tables import Tables, write_table
 
 HISTORY_START = "2025-03-03T00:00:00Z"
 HISTORY_END = "2025-03-10T00:00:00Z"
@@ -279,9 +280,10 @@ FROM j WHERE rn = 1
 """
 
 
-def _tables_of_periods(spark: SparkSession, tables_dir: str, as_of: str, periods: tuple[str, ...]) -> Tables:
+def _tables_of_periods(spark: SparkSession, tables_dir: str, as_of: str, periods: tuple[str, ...],
+                       tz: str = "UTC") -> Tables:
     """The tables, without days outside the calendar periods."""
-    bounds = [b for b in (period_bounds(p, as_of) for p in periods) if b]
+    bounds = [b for b in (period_bounds(p, as_of, tz) for p in periods) if b]
     return Tables(spark, tables_dir).between(min((b[0] for b in bounds), default=None), max((b[1] for b in bounds), default=None))
 
 
@@ -310,10 +312,10 @@ FROM energy_counters c JOIN {_PERIODS}
 
 
 def period_report(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
-                  zones: list[str] | None = None) -> DataFrame:
+                  zones: list[str] | None = None, tz: str = "UTC") -> DataFrame:
     """Electricity report per submeter and calendar bucket for the five periods."""
-    t = _tables_of_periods(spark, tables_dir, as_of, PERIODS)
-    return R.period_report(t.energy_counters, t.meter_registry, as_of, zones=zones).select(
+    t = _tables_of_periods(spark, tables_dir, as_of, PERIODS, tz)
+    return R.period_report(t.energy_counters, t.meter_registry, as_of, zones=zones, tz=tz).select(
         "period", "time", "meter_id", "description", "value")
 
 
@@ -339,3 +341,31 @@ SELECT time, meter_id, description, value FROM cells
 UNION ALL
 SELECT NULL, meter_id, description, sum(value) FROM cells GROUP BY meter_id, description
 """
+
+
+def electricity_report_sheet(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, period: str = "last_week",
+                             zones: list[str] | None = None, tz: str = "Asia/Taipei",
+                             out_dir: str | None = None) -> DataFrame:
+    """One period's electricity report by local calendar, published as a CSV sheet under ``out_dir``; returns its cells."""
+    t = _tables_of_periods(spark, tables_dir, as_of, (period,), tz)
+    cells = R.period_report(t.energy_counters, t.meter_registry, as_of, (period,), zones, tz)
+    out = out_dir or fresh_dir(spark, "report-sheet")
+    stored = write_table(R.named_series(R.report_matrix(cells)), f"{out}/cells")
+    R.report_lines(stored, tz).write.mode("overwrite").csv(f"{out}/sheet", header=True)
+    return stored
+
+
+# The local week before 2025-03-09 22:00 UTC, which is a Monday morning in Taipei (UTC+8).
+_LOCAL_DAY = "make_timestamp(epoch_us(time) - (epoch_us(time) + 28800000000) % 86400000000)"
+
+ELECTRICITY_REPORT_SHEET_SQL = f"""
+WITH cells AS (SELECT {_LOCAL_DAY} AS time, meter_id, {trim('description')} AS name, max(total_kwh) - min(total_kwh) AS value
+               FROM energy_counters JOIN meter_registry USING (meter_id)
+               WHERE meter_type = 'electricity' AND NOT is_main AND isfinite(total_kwh)
+                 AND time >= TIMESTAMPTZ '2025-03-02 16:00:00+00' AND time < TIMESTAMPTZ '2025-03-09 16:00:00+00'
+               GROUP BY 1, 2, 3),
+  shared AS (SELECT name, count(DISTINCT meter_id) AS meters FROM cells GROUP BY 1),
+  sheet AS (SELECT * FROM cells UNION ALL SELECT NULL, meter_id, name, sum(value) FROM cells GROUP BY 2, 3)
+SELECT time, meter_id, CASE WHEN meters > 1 THEN name || ' (' || meter_id || ')' ELSE name END AS series, value
+FROM sheet JOIN shared USING (name)
+"""

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     """Read one metering table with its declared schema.
 
     Ingest stores readings in batches with the time each was received. Of several
-    readings of one meter and time, the one received last is returned. ``dates``
+    readings of one meter and time, the one received last is returned; rows loaded
+    as history, without such a time, stay as they are. ``dates``
     skips the other partitions of tables stored by date.
     """
     schema = TABLES[name]
@@ -44,7 +45,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if "batch" in table.columns:
         values = [c for c in schema.names if c not in ("time", "meter_id")]
         newest = F.max(F.struct("received_at", *values)).alias("newest")
-        table = table.groupBy("time", "meter_id").agg(newest).select("time", "meter_id", "newest.*")
+        landed = table.where(F.col("received_at").isNotNull()).groupBy("time", "meter_id").agg(newest)
+        loaded = table.where(F.col("received_at").isNull()).select(*schema.names)
+        table = landed.select("time", "meter_id", "newest.*").select(*schema.names).unionByName(loaded)
     return table.select(*schema.names)
 
 

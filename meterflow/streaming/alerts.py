@@ -171,7 +171,7 @@ def clock_events(clock: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def alert_stream(events: DataFrame, clock: DataFrame, state_fn, state_schema: str,
-                 lateness: str = "5 minutes") -> DataFrame:
+                 lateness: str) -> DataFrame:
     """Per-instance tick states from a stream of events plus clock rows."""
     both = events.unionByName(clock_events(clock, events)).withWatermark("event_time", lateness)
     out_schema = f"instance string, {STATE_OUT}"

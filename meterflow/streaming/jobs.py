@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterflow.functions.timefns import DAY_US, HOUR_US, bucket_start, utc_date
+from meterflow.functions.timefns import bucket_start, utc_date
 from meterflow.operators import frames as FR
 from meterflow.operators.rollups import hourly_rollup
 from meterflow.sources import facts
@@ -54,50 +54,66 @@ def start_frame_ingest(frames: DataFrame, wiring: DataFrame, register_map: DataF
     return _trigger(writer, available_now, interval).start()
 
 
+def _store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write rows under their date and the batch id; a repeated batch replaces only itself."""
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "batch").parquet(path))
+
+
 def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str, available_now: bool = False,
                  interval: str = "1 minute") -> StreamingQuery:
     """Maintain one hourly rollup from a stream of raw rows, late rows included.
 
-    Per micro-batch: the raw rows are appended to a date-partitioned raw store
-    (idempotently, under the batch id); the hour buckets the batch touches are
-    recomputed from the raw store - pruned to those dates and hours - and
-    replace only their own (date, hour) partitions of the rollup. No aggregation
-    state is held in the stream, so nothing grows for buckets that can no
-    longer change, and a late row simply re-opens its own bucket.
+    Each micro-batch stores its raw rows by date, then recomputes the hours of the
+    meters it touched, and no others, from what is stored for those dates. The new
+    figures are added under the batch id; :func:`read_rollup` returns the newest of
+    each hour and meter. The stream holds no state. Raw dates that no late row can
+    reach any more may be expired by the storage's own rules.
     """
     raw_path = os.path.join(store_dir, "raw", name)
     rollup_path = os.path.join(store_dir, name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("date", utc_date("time")).withColumn("batch", F.lit(str(batch_id)))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch").parquet(raw_path))
-        hours = batch.select(bucket_start("time", "1 hour").alias("b")).distinct()
-        touched_rows = hours.select("b", utc_date("b").alias("d")).collect()
-        if not touched_rows:
+        if batch.isEmpty():
             return
-        touched = [r.b for r in touched_rows]
-        dates = sorted({r.d for r in touched_rows})
-        lo, hi = min(touched), max(touched)
-        stored = (batch.sparkSession.read.parquet(raw_path).where(F.col("date").isin(dates))
-                  .where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi) + F.expr("INTERVAL 1 HOUR"))))
-        affected = stored.where(bucket_start("time", "1 hour").isin(touched)).drop("date", "batch")
-        rollup = hourly_rollup(affected, name)
-        hour = (F.pmod(F.unix_micros("bucket"), F.lit(DAY_US)) / F.lit(HOUR_US)).cast("int")
-        (rollup.withColumn("date", utc_date("bucket")).withColumn("hour", hour)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "hour").parquet(rollup_path))
+        dated = batch.withColumn("date", utc_date("time"))
+        _store_batch(dated, raw_path, batch_id)
+        bucket = bucket_start("time", "1 hour").alias("bucket")
+        touched = dated.select("date", "meter_id", bucket).distinct()
+        stored = batch.sparkSession.read.parquet(raw_path).select("*", bucket)
+        affected = stored.join(touched, ["date", "meter_id", "bucket"], "left_semi").select(*batch.columns)
+        _store_batch(hourly_rollup(affected, name).withColumn("date", utc_date("bucket")), rollup_path, batch_id)
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_rollup(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A streamed rollup as a table (partition columns dropped)."""
-    return spark.read.parquet(os.path.join(store_dir, name)).drop("date", "hour")
+    """A streamed rollup as a table: the newest figures of each hour and meter."""
+    stored = spark.read.parquet(os.path.join(store_dir, name))
+    values = [c for c in stored.columns if c not in ("bucket", "meter_id", "date", "batch")]
+    newest = F.max_by(F.struct(*values), "batch").alias("newest")
+    return stored.groupBy("bucket", "meter_id").agg(newest).select("bucket", "meter_id", "newest.*")
+
+
+def start_arrival_counts(frames: DataFrame, store_dir: str, checkpoint_dir: str, width: str = "1 minute",
+                         available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+    """Count landed frames by arrival (``batch``) and frame time, however late, for the lateness report."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(bucket_start("received_at", width).alias("batch_start"), "time").agg(F.count("*").alias("frames"))
+        _store_batch(counts.withColumn("date", utc_date("batch_start")), store_dir, batch_id)
+
+    writer = frames.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_arrival_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored arrival counts: batch, time, frames."""
+    return spark.read.parquet(store_dir).select(F.col("batch_start").alias("batch"), "time", "frames")
 
 
-def disconnect_counts(status: DataFrame, clock: DataFrame, lateness: str = "10 minutes",
+def disconnect_counts(status: DataFrame, clock: DataFrame, lateness: str,
                       window_minutes: int = 5) -> DataFrame:
     """Attempts and failures per gateway in (end - 5 min, end] windows sliding by one minute.
 
@@ -126,14 +142,14 @@ def start_file_sink(df: DataFrame, path: str, checkpoint_dir: str, available_now
     return _trigger(writer, available_now, interval).start()
 
 
-def heartbeat_alert_stream(rounds: DataFrame, clock: DataFrame, start, end, lateness: str = "5 minutes") -> DataFrame:
+def heartbeat_alert_stream(rounds: DataFrame, clock: DataFrame, start, end, lateness: str) -> DataFrame:
     """Silence alert states per (collector, tick) from streams of rounds and clock rows."""
     states = SA.alert_stream(SA.heartbeat_events(rounds), clock, SA.heartbeat_states(start, end), SA.HEARTBEAT_STATE,
                              lateness)
     return states.withColumnRenamed("instance", "collector_id")
 
 
-def gateway_alert_stream(status: DataFrame, clock: DataFrame, start, end, lateness: str = "5 minutes") -> DataFrame:
+def gateway_alert_stream(status: DataFrame, clock: DataFrame, start, end, lateness: str) -> DataFrame:
     """Disconnection alert states per (gateway, tick) from streams of status and clock rows."""
     states = SA.alert_stream(SA.status_events(status), clock, SA.gateway_states(start, end), SA.GATEWAY_STATE,
                              lateness)
