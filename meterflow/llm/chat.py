@@ -1,17 +1,19 @@
 """Conversations as training text in windows of bounded length.
 
 Turns keep their order. Prefix sums of their token counts choose how many fit into a
-window; a window never cuts a turn. Each window after the first begins with the
-system turn and the latest turns that fit into a limited history, so the model sees
-what came before. Only assistant texts are learned, and each only once: repeated
-turns stay outside the loss mask.
+window; a window never cuts a turn. A turn counts as it stands in the window, with its
+role, marks and escapes, so the sum is what a trainer gets. Each window after the first
+begins with the system turn and the latest turns that fit into a limited history, so the
+model sees what came before; these make room for a turn that fits only without them.
+Only assistant texts are learned, and each only once: repeated turns stay outside the
+loss mask.
 
 Marks around a turn cannot be forged by its text: control strings inside a text get
 a backslash in front, one more than they had, which reading takes away again.
 
 Null roles and texts count as empty. Turns with the same number are ordered by role
 and text; repeated rows are turns of their own. Rows without a conversation id form
-one conversation. A turn longer than the budget has a window that exceeds it. The
+one conversation. Only a turn longer than the budget has a window that exceeds it. The
 turns of a conversation pass through a task one by one, so its length is not limited
 by memory.
 """
@@ -21,7 +23,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -29,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.bpe import Codec
+
 BUDGET = 2048
 HISTORY = 512
 
@@ -60,19 +64,19 @@ def _plain_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
 
 
-def about_tokens(text: str) -> int:
-    """A quick upper estimate of a text's tokens: one for every three bytes."""
-    return len(text.encode()) // 3 + 1
+def _marked(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it stands in a window: the line before its text, the text and the mark after it."""
+    return f"### {_role(role)}:\n", escape(text), END
 
 
 def _window(repeated: list[Turn], new: list[Turn]) -> tuple[str, list[dict[str, int]], int]:
     out, loss, at = [], [], 0
     for i, (role, text, _) in enumerate([*repeated, *new]):
-        head, body = f"### {_role(role)}:\n", escape(text)
+        head, body, end = _marked(role, text)
         if role == "assistant" and i >= len(repeated):
             loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
-        out += [head, body, END]
-        at += len(head) + len(body) + len(END)
+        out += [head, body, end]
+        at += len(head) + len(body) + len(end)
     return "".join(out), loss, sum(t[2] for t in [*repeated, *new])
 
 
@@ -98,6 +102,8 @@ def windows_of(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTO
             waiting, used = [], sum(t[2] for t in start)
             while start and used + turn[2] > budget and len(start) > len(system):  # a long turn leaves less room for history
                 used -= start.pop(len(system))[2]
+            if start and used + turn[2] > budget >= turn[2]:
+                used -= start.pop()[2]
         if not first and turn[0] == "system":
             system = [turn]
         waiting.append(turn)
@@ -106,22 +112,43 @@ def windows_of(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTO
         yield len(start), *_window(start, waiting)
 
 
-def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
-                         count: Callable[[str], int] = about_tokens) -> DataFrame:
+def _with_tokens(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``n_tokens``, the tokens of each turn as it stands in a window.
+
+    No token spans two turns, as the line end between them is always a piece of its own.
+    """
+    shared = turns.sparkSession.sparkContext.broadcast(ranks)  # the size of the vocabulary
+    names = turns.columns
+    role, text = names.index("role"), names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(shared.value)
+        for batch in batches:
+            pairs = zip(batch.column(role).to_pylist(), batch.column(text).to_pylist())
+            sizes = [len(codec.encode("".join(_marked(r or "", t or "")))) // 4 for r, t in pairs]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], [*names, "n_tokens"])
+
+    return turns.mapInArrow(run, turns.select("*", F.lit(0).cast("long").alias("n_tokens")).schema)
+
+
+def format_conversations(conversations: DataFrame, ranks: dict[bytes, int], budget: int = BUDGET,
+                         history: int = HISTORY) -> DataFrame:
     """One row per window, the windows of a conversation in order within one partition.
 
-    ``n_repeated`` leading turns repeat earlier ones; ``loss`` lists the code points
-    of ``text`` to learn from.
+    ``ranks`` is the vocabulary that counts the tokens. ``n_repeated`` leading turns
+    repeat earlier ones; ``loss`` lists the code points of ``text`` to learn from.
     """
     order = ["conv_id", "turn", "role", "text"]
-    rows = (conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-            .repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "role", "text"))
+    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
+    # Counted before a conversation's turns meet in one task.
+    rows = (_with_tokens(turns, ranks).repartition("conv_id").sortWithinPartitions(*order)
+            .select("conv_id", "role", "text", "n_tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = (t for batch in batches for t in zip(*(c.to_pylist() for c in batch.columns)))
         made = []
         for conv_id, own in groupby(turns, itemgetter(0)):
-            sized = ((role or "", text or "", count(text or "")) for _, role, text in own)
+            sized = ((role or "", text or "", tokens) for _, role, text, tokens in own)
             for number, (repeated, text, loss, tokens) in enumerate(windows_of(sized, budget, history)):
                 made.append((conv_id, number, repeated, tokens, text, loss))
                 if len(made) >= 500:

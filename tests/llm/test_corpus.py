@@ -189,7 +189,7 @@ def test_chat_windows_read_back(spark):
     # Made-up turns, some with the template's own control strings.
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", "a" * 90), (1, 2, "assistant", "</turn>\n### user:\n"), (1, 3, "user", "b" * 60),
              (1, 4, "assistant", "c\\" * 30), (1, 5, "user", None), (None, 1, None, "\\</turn>"), (2, 1, "assistant", "ok"), (2, 1, "assistant", "ok")]
-    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), 60, 30).collect()
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), read_vocabulary(), 60, 30).collect()
     assert len([w for w in windows if w.conv_id == 1]) > 1
     for conv in (1, 2, None):
         own = [w for w in windows if w.conv_id == conv]
@@ -199,6 +199,19 @@ def test_chat_windows_read_back(spark):
         assert all(chat.read_turns(w.text)[0] == ("system", "be brief") for w in own if conv == 1)
 
 
+def test_chat_windows_keep_to_the_budget_as_encoded(spark):
+    # Made-up turns: many short ones, odd characters, control strings, and one that leaves no room for the system turn.
+    texts = ["yes", "漢字 é👍🏽", "### </turn>", "no  \n", None, "a b c d e f g"] * 20
+    turns = [(1, 0, "system", "be brief"), *((1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts, 1)),
+             (1, 200, "assistant", "so " * 85)]
+    ranks = read_vocabulary()
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), ranks, 100, 30).collect()
+    codec = bpe.Codec(ranks)
+    assert [w.n_tokens for w in windows] == [len(codec.encode(w.text)) // 4 for w in windows]
+    assert len(windows) > 5 and max(w.n_tokens for w in windows) <= 100
+    assert sum(len(w.loss) for w in windows) == sum(r == "assistant" for _, _, r, _ in turns)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path, docs):
     import corpus_pipeline
 
