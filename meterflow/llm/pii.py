@@ -2,7 +2,8 @@
 
 E-mail addresses, IPv4 addresses, card numbers (Luhn) and international phone
 numbers count wherever they stand. Account numbers (IBAN, mod-97) count by their
-checksum. Digit groups that only might be personal - national phone and social
+checksum, cut to the length that their country gives them: capitals and digits that
+follow are not part of them. Digit groups that only might be personal - national phone and social
 security numbers - and long secrets need a word nearby that says what they are.
 
 Positions are code points, the end exclusive. Spans of one kind never overlap;
@@ -27,11 +28,21 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Looks ahead only, so that an account may begin inside what another start would take.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+GROUP_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{24,}")
 
+# Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {country: (length,) for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+ANY_LENGTH = range(15, 35)
+
 # How sure a pattern is by itself, and what a nearby word of its kind adds.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "ssn": 0.3, "local_phone": 0.3, "secret": 0.2}
 CONTEXT_BONUS = 0.4
@@ -78,6 +89,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that end with a group; without a known length, the longest that the checksum confirms."""
+    done = 0
+    for m in IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        lengths = IBAN_LENGTHS.get(m[1][:2], ANY_LENGTH)
+        # One more character is in view, which tells whether the last group ends there.
+        ends = [e.start() for e in GROUP_END.finditer(text, m.start(), m.end(1) + 1) if e.start() <= m.end(1)]
+        for end in reversed(ends):
+            account = text[m.start():end].replace(" ", "")
+            if len(account) in lengths and mod97(account):
+                yield m.start(), end
+                done = end
+                break
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -91,9 +119,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in SSN.finditer(text):
         yield "ssn", m.start(), m.end()
     for m in LOCAL_PHONE.finditer(text):

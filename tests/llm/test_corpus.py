@@ -185,6 +185,19 @@ def test_personal_data():
     assert not re.search("@", pii.redact("x@y.zz" * 50, pii.personal_spans("x@y.zz" * 50))[:5])
 
 
+@pytest.mark.parametrize("text,accounts", [
+    ("IBAN DE89370400440532013000 BIC: COBADEFFXXX", ["DE89370400440532013000"]),
+    ("GB82 WEST 1234 5698 7654 32 USD 500 now", ["GB82 WEST 1234 5698 7654 32"]),
+    ("ID12 DE89 3704 0044 0532 0130 00 NO93 8601 1117 947", ["DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]),
+    ("DE89370400440532013000x DE88 3704 0044 0532 0130 00", []),
+])
+def test_accounts_end_where_their_country_says(text, accounts):
+    # Account numbers from public examples, in made-up surroundings.
+    spans = [s for s in pii.personal_spans(text) if s[0] == "iban"]
+    assert [text[a:b] for _, a, b, _ in spans] == accounts
+    assert not any(a in pii.redact(text, spans) for a in accounts)
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some with the template's own control strings.
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", "a" * 90), (1, 2, "assistant", "</turn>\n### user:\n"), (1, 3, "user", "b" * 60),
