@@ -10,6 +10,8 @@ Labels with repeated texts that name no meter, such as a caption for spare circu
 to the nearest meter without a label, found through a grid over the layout.
 
 A link is made only if each side is the other's best choice, so no label is used twice.
+Captions and meters that are left choose again among each other, further away if none is
+near, until a layout has no free caption or no free meter.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from meterflow.functions.text import trimmed
 
 UNIT_CAPTIONS = ("Power", "PF")
 MIN_SCORE = 0.5
-REACH = 10.0  # percent of the layout: how far a box may be from its caption
+REACH = 10.0  # percent of the layout: how far around a caption the search for its box begins
 LINK_TEMPLATE = "/d/meter-detail?var-meter={meter_id}"
 
 
@@ -76,20 +78,44 @@ def match_by_text(meters: DataFrame, labels: DataFrame) -> DataFrame:
         "layout_id", "meter_id", "element", "text", "score")
 
 
+def _near_places(captions: DataFrame, free: DataFrame, reach: float) -> DataFrame:
+    """Pairs of a caption and a meter at most ``reach`` apart, which lie in the same or adjoining cells of a grid."""
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    cells = captions.withColumn("near", F.explode(around)).select(
+        "*", (F.floor(F.col("lx") / reach) + F.col("near.i")).alias("column"),
+        (F.floor(F.col("ly") / reach) + F.col("near.j")).alias("row"))
+    boxes = free.select("*", F.floor(F.col("x") / reach).alias("column"), F.floor(F.col("y") / reach).alias("row"))
+    return cells.join(boxes, ["layout_id", "column", "row"]).withColumn(
+        "distance", F.hypot(F.col("x") - F.col("lx"), F.col("y") - F.col("ly"))).where(F.col("distance") <= reach)
+
+
 def match_by_distance(meters: DataFrame, labels: DataFrame, matched: DataFrame) -> DataFrame:
-    """Links (layout_id, meter_id, element, text, distance) from repeated labels left over to the nearest meter left over."""
+    """Links (layout_id, meter_id, element, text, distance) from repeated labels left over to the nearest meter left over.
+
+    The closest pairs are linked first. Elements without a name or a finite place cannot be linked.
+    """
+    def placed(x: str, y: str) -> Column:
+        return (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))
+
     repeated = labels.groupBy("layout_id", "text").agg(F.count("*").alias("n")).where("n > 1").select("layout_id", "text")
-    captions = (labels.join(repeated, ["layout_id", "text"]).join(matched, ["layout_id", "element"], "left_anti")
-                .select("layout_id", "element", "text", F.col("x").alias("lx"), F.col("y").alias("ly")))
-    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    captions = captions.withColumn("near", F.explode(around)).select(
-        "*", (F.floor(F.col("lx") / REACH) + F.col("near.i")).alias("column"),
-        (F.floor(F.col("ly") / REACH) + F.col("near.j")).alias("row"))
-    free = meters.join(matched, ["layout_id", "meter_id"], "left_anti").select(
-        "layout_id", "meter_id", "x", "y", F.floor(F.col("x") / REACH).alias("column"), F.floor(F.col("y") / REACH).alias("row"))
-    pairs = captions.join(free, ["layout_id", "column", "row"]).withColumn(
-        "distance", F.hypot(F.col("x") - F.col("lx"), F.col("y") - F.col("ly"))).where(F.col("distance") <= REACH)
-    return _best_for_both(pairs, "distance").select("layout_id", "meter_id", "element", "text", "distance")
+    captions = (labels.where(F.col("element").isNotNull() & placed("x", "y")).join(repeated, ["layout_id", "text"])
+                .join(matched, ["layout_id", "element"], "left_anti")
+                .select("layout_id", "element", "text", F.col("x").alias("lx"), F.col("y").alias("ly")).checkpoint())
+    free = (meters.where(placed("x", "y")).join(matched, ["layout_id", "meter_id"], "left_anti")
+            .select("layout_id", "meter_id", "x", "y").checkpoint())
+    links, reach = None, REACH
+    while not captions.join(free, "layout_id", "left_semi").isEmpty():
+        # Whatever lies beyond the reach is further away, so the best choices within it are final.
+        found = _best_for_both(_near_places(captions, free, reach), "distance").select(
+            "layout_id", "meter_id", "element", "text", "distance").checkpoint()
+        links = links.union(found) if links else found
+        if found.isEmpty():
+            reach *= 2
+        else:
+            captions = captions.join(found, ["layout_id", "element"], "left_anti").checkpoint()
+            free = free.join(found, ["layout_id", "meter_id"], "left_anti").checkpoint()
+    return links or captions.join(free, "layout_id").select(
+        "layout_id", "meter_id", "element", "text", F.lit(0.0).alias("distance"))
 
 
 def label_mapping(elements: DataFrame, registry: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
 from meterflow.operators import linkage as LK
@@ -34,7 +37,7 @@ def test_text_then_distance(frames):
     by_text = LK.match_by_text(meters, labels)
     assert [(r.meter_id, r.element, round(r.score, 2)) for r in by_text.collect()] == [("E-OVEN", "oven label", 0.9)]
     by_distance = LK.match_by_distance(meters, labels, by_text.select("layout_id", "meter_id", "element"))
-    assert [(r.meter_id, r.element) for r in by_distance.collect()] == [("E-FREE", "near")]
+    assert {(r.meter_id, r.element) for r in by_distance.collect()} == {("E-FREE", "near"), ("E-LIFT", "far")}
 
 
 def test_audit_covers_every_meter_and_layouts_change(frames):
@@ -42,12 +45,36 @@ def test_audit_covers_every_meter_and_layouts_change(frames):
     audit = LK.apply_label_mapping(elements, LK.label_mapping(elements, registry), "/m/{meter_id}?scale=100%")
     rows = {r.meter_id: r for r in audit.collect()}
     assert {m: r.action for m, r in rows.items()} == {
-        "E-OVEN": "linked", "E-FREE": "linked", "E-LIFT": "skipped", "E-LONE": "missing"}
+        "E-OVEN": "linked", "E-FREE": "linked", "E-LIFT": "skipped", "E-LONE": "linked"}
     assert rows["E-OVEN"].new_text == "Bread oven" and rows["E-OVEN"].links == ["/m/E-OVEN?scale=100%"]
     changed = {r.name: (r.text, r.links) for r in LK.changed_layouts(elements, audit).collect()}
     assert len(changed) == len(ELEMENTS)
     assert changed["oven label"] == ("Bread oven", ["/m/E-OVEN?scale=100%"])
-    assert changed["done"] == ("Lift", ["/d/x"]) and changed["far"] == ("unused", None)
+    assert changed["done"] == ("Lift", ["/d/x"]) and changed["far"] == ("Paint shop", ["/m/E-LONE?scale=100%"])
+
+
+def test_a_meter_without_any_label_is_missing(frames):
+    elements = frames[0].where("name NOT IN ('near', 'far')")
+    audit = LK.apply_label_mapping(elements, LK.label_mapping(elements, frames[1]))
+    assert {r.meter_id: r.action for r in audit.collect()} == {
+        "E-OVEN": "linked", "E-FREE": "missing", "E-LIFT": "skipped", "E-LONE": "missing"}
+
+
+def test_captions_reach_the_nearest_free_meter_however_far(spark):
+    rng = random.Random(5)
+    # Made-up places: captions mostly on the left, boxes mostly on the right; one layout has more captions, one more boxes.
+    captions = [(k, f"c{i}", "spare", rng.uniform(0, 45), rng.uniform(0, 100)) for k, n in (("L", 9), ("M", 4)) for i in range(n)]
+    boxes = [(k, f"m{i}", "box", rng.uniform(35, 100), rng.uniform(0, 100)) for k, n in (("L", 6), ("M", 7)) for i in range(n)]
+    want, used = set(), set()
+    for _, c, m in sorted((math.dist(c[3:], m[3:]), c[:2], m[:2]) for c in captions for m in boxes if c[0] == m[0]):
+        if not used & {c, m}:
+            used |= {c, m}
+            want.add((*c, m[1]))
+    found = LK.match_by_distance(spark.createDataFrame(boxes, "layout_id string, meter_id string, text string, x double, y double"),
+                                 spark.createDataFrame(captions, "layout_id string, element string, text string, x double, y double"),
+                                 spark.createDataFrame([], "layout_id string, meter_id string, element string")).collect()
+    assert len(found) == 10 and {(r.layout_id, r.element, r.meter_id) for r in found} == want
+    assert max(r.distance for r in found) > 2 * LK.REACH
 
 
 def test_repeated_texts_pair_in_reading_order(spark):
