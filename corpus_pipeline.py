@@ -1,9 +1,9 @@
 """From raw documents to token ids, in five stages.
 
 Rejected documents go, one of each group of near-duplicates stays, documents that hold
-benchmark passages go, personal data is replaced, and what is left is encoded. Each
-stage is written before the next one starts, so a lost executor repeats one stage at
-most. Null texts count as empty: they have no words, and the first stage rejects them.
+benchmark passages go, personal data is replaced, and what is left is encoded, with the
+text that the ids decode to beside them. Each stage is written before the next one
+starts, so a lost executor repeats one stage at most. Null texts count as empty: they have no words, and the first stage rejects them.
 """
 
 from __future__ import annotations
@@ -50,9 +50,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed as unsigned 32-bit integers, beside its other columns."""
-    encoded = bpe.encode(docs, read_vocabulary())
-    return encoded.select("document.*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document, packed as unsigned 32-bit integers; ``text`` is what they decode to."""
+    encoded = bpe.encode(docs, read_vocabulary(), decoded=True)
+    return encoded.select("document.*", F.col("decoded").cast("string").alias("text"),
+                          (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

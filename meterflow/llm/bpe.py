@@ -199,8 +199,12 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = PATTERN) -> DataFrame:
-    """``document`` (all input columns but the text, in one struct) and ``ids``, packed as unsigned 32-bit integers."""
+def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = PATTERN,
+           decoded: bool = False) -> DataFrame:
+    """``document`` (all input columns but the text, in one struct) and ``ids``, packed as unsigned 32-bit integers.
+
+    On request also ``decoded``, the bytes that the ids stand for, by the same codec, so that a task holds one vocabulary.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(ranks)  # the size of the vocabulary
     others = [F.col(c) for c in documents.columns if c != text] or [F.lit(None).cast("string").alias("none")]
@@ -210,9 +214,12 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", pa
         codec = Codec(shared.value, pattern)
         for batch in batches:
             ids = [codec.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["document", "ids"])
+            columns = [batch.column(0), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array(map(codec.decode, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["document", "ids", "decoded"][:len(columns)])
 
-    return rows.mapInArrow(run, rows.select("document", F.lit(b"").alias("ids")).schema)
+    return rows.mapInArrow(run, rows.select("document", F.lit(b"").alias("ids"), *[F.lit(b"").alias("decoded")] * decoded).schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:

@@ -232,5 +232,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path, docs):
     rows = [(1, clean, "en"), (2, clean, "en"), (3, "short", "en"), (4, None, "en"), (5, clean.replace("word", "term") + " a@b.example", None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "nothing here")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    found = {r.doc_id: bpe.Codec(read_vocabulary()).decode(r.ids).decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = {r.doc_id: bpe.Codec(read_vocabulary()).decode(r.ids).decode() for r in kept}
     assert set(found) == {1, 5} and found[1] == clean and found[5].endswith(" [EMAIL]")
+    assert {r.doc_id: r.text for r in kept} == found
