@@ -7,13 +7,17 @@ document, with digests where the real output is long text or token ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import bpe
 from meterflow.llm.decontamination import contamination
+from meterflow.llm.divergence import source_divergence
 from meterflow.llm.lengths import length_histogram
+from meterflow.llm.mixture import mix_sources
+from meterflow.llm.periodicity import periodic_runs
 from meterflow.llm.pii import KINDS, find_personal_data
 from meterflow.llm.quality import passes, quality_ledger
 from meterflow.llm.sharding import assign_shards
@@ -110,3 +114,33 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Digest of every document without the passages of 20 words that occur earlier."""
     kept = without_repeated_passages(read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms by which they stand out."""
+    return source_divergence(read(spark, tables_dir, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The runs of every document: their number, the longest one, and digests of all of them and of the collapsed text."""
+    runs = F.col("runs")
+    # Longest first; then the smallest start and period, which negation puts last in order.
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                               (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    found = periodic_runs(documents).withColumn("longest", longest)
+    return found.select(
+        F.col("document.doc_id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def weights_in_turn(sources: Sequence[str | None]) -> list[float]:
+    """Weights 5, 2 and 1 in turn."""
+    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sources))]
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    return mix_sources(read(spark, tables_dir, "documents"), weights_in_turn)
