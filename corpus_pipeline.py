@@ -3,7 +3,12 @@
 Rejected documents go, one of each group of near-duplicates stays, documents that hold
 benchmark passages go, personal data is replaced, and what is left is encoded, with the
 text that the ids decode to beside them. Each stage is written before the next one
-starts, so a lost executor repeats one stage at most. Null texts count as empty: they have no words, and the first stage rejects them.
+starts, so a lost executor repeats one stage at most.
+
+Null texts count as empty: they have no words, and the first stage rejects them. Of
+repeated rows one stays, of near-duplicates the one with the smallest id. Empty tables
+pass through all stages. Further columns are kept, but for ``n_tokens`` and ``ids``, which
+the last stage replaces.
 """
 
 from __future__ import annotations
@@ -52,7 +57,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as unsigned 32-bit integers; ``text`` is what they decode to."""
     encoded = bpe.encode(docs, read_vocabulary(), decoded=True)
-    return encoded.select("document.*", F.col("decoded").cast("string").alias("text"),
+    kept = [F.col(f"document.`{c}`") for c in encoded.schema["document"].dataType.names if c not in ("text", "n_tokens", "ids")]
+    return encoded.select(*kept, F.col("decoded").cast("string").alias("text"),
                           (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
