@@ -37,10 +37,12 @@ COMPARED = 2_000_000
 # Snippets that a resolver gets at once, unless one anchor has more; small blocks stay in the cache too.
 BLOCK = 4_000
 
-ROWS = "key long, context int, doc long, tag int, start int, end int"
+# Two hashes of 64 bits stand for the surroundings of an anchor, so that they tell texts apart even where all share one anchor.
+ROWS = "key int, context long, context2 long, doc long, tag int, start int, end int"
 MARKS = "doc long, tag int, start int, end int"
 NAMES = [part.split()[0] for part in ROWS.split(", ")]
-BASE = np.uint64(0x9E3779B97F4A7C15)
+PLACE = [part.split()[0] for part in MARKS.split(", ")]
+BASE, BASE2 = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+def gram_hashes(symbols: np.ndarray, size: int, base: int = BASE) -> np.ndarray:
     """A hash of every run of ``size`` symbols, by doubling."""
-    runs, length, factor = symbols, 1, int(BASE)
+    runs, length, factor = symbols, 1, base
     out, done = None, 0
     while True:
         if size & length:
@@ -95,8 +97,8 @@ def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     return pick(values[:size - width], values[width - size:]) if size < width else values
 
 
-def _anchors(symbols: np.ndarray, passage: Passage) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, hashes and surroundings of the anchors; zeros stand between texts, ``length`` of them at both ends."""
+def _anchors(symbols: np.ndarray, passage: Passage) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Positions and hashes of the anchors, and two hashes of their surroundings; zeros stand between texts, ``length`` of them at both ends."""
     width = passage.before + 1
     grams = gram_hashes(symbols, passage.gram)
     gaps = np.concatenate([[0], np.cumsum(symbols == 0)])
@@ -106,22 +108,22 @@ def _anchors(symbols: np.ndarray, passage: Passage) -> tuple[np.ndarray, np.ndar
     chosen = _sliding(least, width, np.maximum) == grams[passage.before:len(grams) - passage.before]
     at = np.nonzero(chosen)[0] + passage.before
     at = at[grams[at] != np.uint64(0xFFFFFFFFFFFFFFFF)]
-    around = gram_hashes(symbols, passage.length + passage.before)
-    return at, grams[at].view(np.int64), around[at - passage.before].astype(np.uint32).view(np.int32)
+    around = [gram_hashes(symbols, passage.length + passage.before, base)[at - passage.before].view(np.int64) for base in (BASE, BASE2)]
+    return at, grams[at].astype(np.uint32).view(np.int32), around
 
 
 def split_symbols(text: bytes, passage: Passage, hashes: WordHashes) -> np.ndarray:
     if passage.words:
         return np.array([hashes[w] for w in text.split()], np.uint64)
-    return _mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + BASE)
+    return _mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(BASE))
 
 
 def _decided(rows: dict[str, np.ndarray], passage: Passage) -> tuple[np.ndarray, np.ndarray]:
     """Order rows by anchor, surroundings and place, and tell which have an earlier equal."""
-    order = np.lexsort((rows["start"], rows["doc"], rows["context"], rows["key"]))
-    key, context, doc, start = (rows[n][order] for n in ("key", "context", "doc", "start"))
+    order = np.lexsort((rows["start"], rows["doc"], rows["context2"], rows["context"], rows["key"]))
+    doc, start = rows["doc"][order], rows["start"][order]
     new = np.ones(len(order), bool)
-    new[1:] = (key[1:] != key[:-1]) | (context[1:] != context[:-1])
+    new[1:] = np.logical_or.reduce([np.diff(rows[n][order]) != 0 for n in ("key", "context", "context2")])
     first = np.nonzero(new)[0][np.cumsum(new) - 1] if len(order) else order
     later = doc > doc[first]
     if passage.within_text:
@@ -145,8 +147,8 @@ def _find(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         # Decided rows carry the span instead of a position, and travel by document.
         rows["end"] = np.where(later, np.minimum(rows["start"] + passage.length, size), -1).astype(np.int32)
         rows["start"] = np.where(later, np.maximum(rows["start"] - passage.before, 0), rows["start"]).astype(np.int32)
-        rows["key"] = np.where(later, _mixed(rows["doc"].view(np.uint64)).view(np.int64), rows["key"])
-        rows["context"] = np.where(later, 0, rows["context"]).astype(np.int32)
+        rows["key"] = np.where(later, _mixed(rows["doc"].view(np.uint64)).astype(np.uint32).view(np.int32), rows["key"])
+        rows["context"], rows["context2"] = (np.where(later, 0, rows[n]) for n in ("context", "context2"))
         for at in range(0, len(size), 200_000):
             yield _batch({n: v[at:at + 200_000] for n, v in rows.items()}, NAMES)
 
@@ -159,9 +161,9 @@ def _find(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             sizes = np.array([len(t[2]) for t in texts])
             symbols = np.concatenate([gap, *(x for t in texts for x in (t[2], gap))])
             begins = passage.length + np.concatenate([[0], np.cumsum(sizes + passage.length)[:-1]])
-            at, key, context = _anchors(symbols, passage)
+            at, key, (context, context2) = _anchors(symbols, passage)
             own = np.searchsorted(begins, at, side="right") - 1
-            return {"key": key, "context": context, "doc": np.array([t[0] for t in texts])[own],
+            return {"key": key, "context": context, "context2": context2, "doc": np.array([t[0] for t in texts])[own],
                     "tag": np.array([t[1] for t in texts], np.int32)[own], "start": (at - begins[own]).astype(np.int32),
                     "end": np.zeros(len(at), np.int32), "size": sizes[own]}
 
@@ -190,7 +192,7 @@ def _find(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 def _meet(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Decide anchors that met by hash: spans, or an end of -1 where texts must be compared."""
-    names = NAMES[2:]
+    names = PLACE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -262,7 +264,7 @@ def _resolve(resolver: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             which, first, last = resolver(table["key"].to_numpy(), doc, start, table["anchor"].to_numpy(),
                                           table["snippet"].to_pylist())
             return _batch({"doc": doc[which], "tag": tag[which], "start": (start[which] + first).astype(np.int32),
-                           "end": (start[which] + last).astype(np.int32)}, NAMES[2:])
+                           "end": (start[which] + last).astype(np.int32)}, PLACE)
 
         held, rows = [], 0
         for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):

@@ -4,7 +4,7 @@ Turns keep their order. Prefix sums of their token counts choose how many fit in
 window; a window never cuts a turn. A turn counts as it stands in the window, with its
 role, marks and escapes, so the sum is what a trainer gets. Each window after the first
 begins with the system turn and the latest turns that fit into a limited history, so the
-model sees what came before; these make room for a turn that fits only without them.
+model sees what came before; the history makes room for a turn that fits only without it, the system turn always stays.
 Only assistant texts are learned, and each only once: repeated turns stay outside the
 loss mask.
 
@@ -13,7 +13,7 @@ a backslash in front, one more than they had, which reading takes away again.
 
 Null roles and texts count as empty. Turns with the same number are ordered by role
 and text; repeated rows are turns of their own. Rows without a conversation id form
-one conversation. Only a turn longer than the budget has a window that exceeds it. The
+one conversation. Only a turn that does not fit beside the system turn has a window that exceeds the budget. The
 turns of a conversation pass through a task one by one, so its length is not limited
 by memory.
 """
@@ -102,8 +102,6 @@ def windows_of(turns: Iterable[Turn], budget: int = BUDGET, history: int = HISTO
             waiting, used = [], sum(t[2] for t in start)
             while start and used + turn[2] > budget and len(start) > len(system):  # a long turn leaves less room for history
                 used -= start.pop(len(system))[2]
-            if start and used + turn[2] > budget >= turn[2]:
-                used -= start.pop()[2]
         if not first and turn[0] == "system":
             system = [turn]
         waiting.append(turn)

@@ -19,7 +19,7 @@ from meterflow.llm.lengths import length_histogram
 from meterflow.llm.mixture import mix_sources
 from meterflow.llm.periodicity import periodic_runs
 from meterflow.llm.pii import KINDS, find_personal_data
-from meterflow.llm.quality import passes, quality_ledger
+from meterflow.llm.quality import passes, policy_ablation, quality_ledger
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.simhash import near_duplicates
 from meterflow.llm.substrings import without_repeated_passages
@@ -62,6 +62,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "n_repeat_words", base.alias("base_failed"), passes().alias("kept"), "failed")
 
 
+def rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every quality policy and rule: documents kept, failed, and rejected by that rule alone."""
+    return policy_ablation(quality_ledger(read(spark, tables_dir, "documents")).select("failed"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     found = near_duplicates(read(spark, tables_dir, "documents"))
@@ -83,7 +88,7 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
 
 
 def token_lengths(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Corpus size and share of whole documents for every context limit."""
+    """Corpus size and share of whole documents for every encoded length and the usual context limits."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(documents, read_vocabulary(tokenizer_dir))
     return length_histogram(encoded.select((F.octet_length("ids") / 4).alias("n_tokens")))

@@ -3,11 +3,13 @@
 Documents are counted by encoded length once. Suffix sums over the histogram then
 answer, for any context limit, how many documents are longer, how many tokens the
 corpus has, and how many remain if texts are cut at the limit. A null or empty text
-has length zero. The result is complete for an empty table: it has no rows.
+has length zero. Without any document, the shares are null and all else is zero.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,15 @@ from meterflow.llm.store import stored
 # Lengths are summed in blocks first, so that no task needs the whole histogram.
 BLOCK = 1024
 
+# Usual context limits.
+LIMITS = (512, 1024, 2048, 4096, 8192, 16_384, 32_768, 65_536, 131_072)
+
 
-def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
+def length_histogram(lengths: DataFrame, column: str = "n_tokens", limits: Sequence[int] = LIMITS) -> DataFrame:
     """Per encoded length: ``n_docs`` and the suffix sums that make it a context limit.
 
+    ``limits`` are answered too, whether or not a document has that length.
+
     ``n_longer`` documents exceed the limit, ``tokens_truncated`` is the corpus size
     if every document is cut there, ``tokens_whole`` the tokens of documents that
     fit, and ``share_fitting`` the quantile of the limit.
@@ -27,6 +34,8 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     counts = lengths.groupBy(F.col(column).cast("long").alias("length")).agg(F.count("*").alias("n_docs"))
     # Stored, because it is read twice and must not encode the texts again.
     counts = stored(counts, "length-counts")
+    asked = lengths.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, limits)).cast("array<long>")).alias("length"), F.lit(0).alias("n_docs"))
+    counts = counts.union(asked).groupBy("length").agg(F.sum("n_docs").alias("n_docs"))
     counts = counts.withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn("tokens", F.col("length") * F.col("n_docs"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -44,7 +53,7 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     return joined.select("length", "n_docs", "n_longer", F.col("tokens_all").alias("tokens_total"),
                          fitting.alias("tokens_whole"),
                          (fitting + F.col("length") * F.col("n_longer")).alias("tokens_truncated"),
-                         ((F.col("docs_all") - F.col("n_longer")) / F.col("docs_all")).alias("share_fitting"))
+                         (F.try_divide(F.col("docs_all") - F.col("n_longer"), "docs_all")).alias("share_fitting"))
 
 
 def length_at_quantile(histogram: DataFrame, share: float) -> DataFrame:

@@ -110,7 +110,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", m.start(), m.end()
     for m in CARD.finditer(text):
         if 16 <= m.end() - m.start() <= 37 and 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

@@ -3,12 +3,12 @@
 Every text gets a 64-bit fingerprint: a bit is set if it is set in more than half
 of the hashes of its word shingles. Fingerprints that differ in a few bits link.
 
-The search never compares all pairs. ``MASKS`` split the bits into six blocks;
-two fingerprints that differ in at most three bits agree on at least three of
-them, so they meet in one of twenty buckets keyed by three blocks. Inside a bucket,
-distances to fixed reference fingerprints (pivots) are looked up in a table
-computed once: two fingerprints whose distances to any pivot differ by more than
-the limit cannot be within it. Only pairs that survive this test are verified.
+The search never compares all pairs. The bits are split into four blocks; two
+fingerprints that differ in at most three bits agree on one of them, so they meet in a
+bucket keyed by that block. Inside a bucket, the distances of every fingerprint to fixed
+reference fingerprints (pivots) are put into a table once: two fingerprints whose
+distances to any pivot differ by more than the limit cannot be within it. This discards
+most pairs; those that survive are verified.
 A bucket with many different fingerprints is split on further bits before it is
 gathered, which bounds the work of a task whatever the input holds.
 
@@ -20,7 +20,6 @@ not take part in the choice of the smallest id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -106,20 +105,11 @@ def _close_pairs(marks: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray,
 
 def _links_in(bucket: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same fingerprints as all close pairs of a bucket, one fewer than members at most."""
-    parent = np.arange(len(bucket))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
+    tops = np.arange(len(bucket))
     for i, others in _close_pairs(bucket, max_bits):
-        for j in others:
-            a, b = root(i), root(j)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    tops = np.array([root(i) for i in range(len(bucket))])
+        met = np.unique(np.append(tops[others], tops[i]))
+        if len(met) > 1:  # at most once for each member, however many pairs are close
+            tops[np.isin(tops, met)] = met[0]
     moved = np.nonzero(tops != np.arange(len(bucket)))[0]
     return bucket[moved], bucket[tops[moved]]
 
@@ -131,8 +121,7 @@ def close_links(marks: DataFrame, max_bits: int = MAX_BITS, limit: int = BUCKET_
     listed, but each is connected through listed ones.
     """
     name = marks.columns[0]
-    blocks = _blocks((1 << 64) - 1, max_bits + 3)
-    masks = [sum(chosen) for chosen in combinations(blocks, 3)]
+    masks = _blocks((1 << 64) - 1, max_bits + 1)
     keyed = marks.select(F.col(name).alias("mark"), F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
     buckets = []
     while True:

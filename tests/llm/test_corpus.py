@@ -167,8 +167,12 @@ def test_tokens_equal_those_of_plain_merging(docs, none):
 
 def test_length_histogram(spark):
     lengths = [0, 0, 3, 3, 5, 2000, 5000]
-    found = length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens int"))
+    frame = spark.createDataFrame([(n,) for n in lengths], "n_tokens int")
+    found = length_histogram(frame, limits=(0, 4, 4096, 10 ** 10))
+    assert {r.length for r in found.collect()} == {0, 3, 4, 5, 2000, 4096, 5000, 10 ** 10}
+    assert all(r.tokens_total == 0 and r.share_fitting is None for r in length_histogram(frame.where("n_tokens < 0")).collect())
     for r in found.collect():
+        assert r.n_docs == lengths.count(r.length) and r.share_fitting == sum(n <= r.length for n in lengths) / 7
         assert r.n_longer == sum(n > r.length for n in lengths)
         assert r.tokens_truncated == sum(min(n, r.length) for n in lengths)
     assert length_at_quantile(found, 0.5).first()[0] == 3
@@ -221,7 +225,9 @@ def test_chat_windows_keep_to_the_budget_as_encoded(spark):
     windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), ranks, 100, 30).collect()
     codec = bpe.Codec(ranks)
     assert [w.n_tokens for w in windows] == [len(codec.encode(w.text)) // 4 for w in windows]
-    assert len(windows) > 5 and max(w.n_tokens for w in windows) <= 100
+    assert len(windows) > 5 and max(w.n_tokens for w in windows[:-1]) <= 100
+    assert all(chat.read_turns(w.text)[0] == ("system", "be brief") for w in windows)
+    assert len(chat.read_turns(windows[-1].text)) == 2  # the long turn has room for no other history
     assert sum(len(w.loss) for w in windows) == sum(r == "assistant" for _, _, r, _ in turns)
 
 
