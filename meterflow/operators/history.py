@@ -24,18 +24,6 @@ def retention_cutoff(as_of: str | dt.datetime, days: int) -> dt.date:
     return cutoff.date()
 
 
-def retention_stats(stored: DataFrame, table: str, keep_from: dt.date) -> DataFrame:
-    """rows_before, rows_dropped, rows_kept and oldest kept time of a date-partitioned table.
-
-    Only the partition column and ``time`` are read.
-    """
-    expired = F.col("date") < F.lit(keep_from)
-    return stored.agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(expired).alias("rows_dropped"),
-        F.count_if(~expired).alias("rows_kept"), F.min(F.when(~expired, F.col("time"))).alias("oldest_kept"),
-    ).select(F.lit(table).alias("table_name"), "rows_before", "rows_dropped", "rows_kept", "oldest_kept")
-
-
 def earliest_time(df: DataFrame) -> dt.datetime | None:
     """The table-wide minimum time (one scalar to the driver)."""
     return df.agg(F.min("time").alias("m")).first().m
@@ -58,7 +46,9 @@ def backfill_missing(source: DataFrame, target: DataFrame, cutoff: str | dt.date
                      keys: tuple[str, ...] = ("meter_id", "time")) -> DataFrame:
     """Distinct source rows before ``cutoff`` whose key is not yet in the target (safe to rerun)."""
     older = source.where(F.col("time") < ts_lit(cutoff)).select(*target.columns).distinct()
-    return older.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
+    # Only target rows before the cutoff can have the same time.
+    present = target.where(F.col("time") < ts_lit(cutoff)).select(*keys).distinct()
+    return older.join(present, list(keys), "left_anti").select(*target.columns)
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, target_path: str) -> int:

@@ -73,28 +73,28 @@ def orphan_summary(orphans: DataFrame, table: str) -> DataFrame:
     ).select(F.lit(table).alias("table_name"), "meter_id", "rows", "first_time", "last_time")
 
 
-def dedupe_stats(df: DataFrame, table: str) -> DataFrame:
-    """Repeat and conflict counts of one history table, from one aggregation by (meter_id, time).
+def deduplicated(df: DataFrame) -> DataFrame:
+    """One row per (meter_id, time): the greatest whole row (a deterministic input row).
 
-    Per key: rows and distinct whole rows (NaN equals NaN in Spark's grouping);
-    summed over keys they give rows_in, exact repeats, rows_out and conflicts.
+    ``copies`` tells how many rows it stands for, ``versions`` how many of them differ
+    (NaN equals NaN in Spark's grouping).
     """
     value_cols = [c for c in df.columns if c not in ("meter_id", "time")]
     per_row = df.groupBy("meter_id", "time", *value_cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy("meter_id", "time").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows_in"),
-        F.count(F.lit(1)).cast("long").alias("rows_out"),
-        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("long").alias("exact_repeats"),
-        F.count_if(F.col("_distinct") > 1).cast("long").alias("conflicts"),
-    ).select(F.lit(table).alias("table_name"), "rows_in", "rows_out", "exact_repeats", "conflicts")
+    best = per_row.groupBy("meter_id", "time").agg(F.max(F.struct(*value_cols)).alias("_r"), F.sum("_n").alias("copies"),
+                                                   F.count(F.lit(1)).alias("versions"))
+    return best.select(*[F.col(c) if c in ("meter_id", "time") else F.col(f"_r.{c}") for c in df.columns], "copies", "versions")
 
 
-def deduplicated(df: DataFrame) -> DataFrame:
-    """One row per (meter_id, time): the greatest whole row (a deterministic input row)."""
-    value_cols = [c for c in df.columns if c not in ("meter_id", "time")]
-    best = df.groupBy("meter_id", "time").agg(F.max(F.struct(*value_cols)).alias("_r"))
-    return best.select(*[F.col(c) if c in ("meter_id", "time") else F.col(f"_r.{c}") for c in df.columns])
+def dedupe_stats(deduplicated: DataFrame, table: str) -> DataFrame:
+    """Repeat and conflict counts of one history table, from its de-duplicated rows."""
+    zero = F.lit(0)
+    return deduplicated.agg(
+        F.coalesce(F.sum("copies"), zero).cast("long").alias("rows_in"),
+        F.count(F.lit(1)).cast("long").alias("rows_out"),
+        F.coalesce(F.sum(F.col("copies") - F.col("versions")), zero).cast("long").alias("exact_repeats"),
+        F.count_if(F.col("versions") > 1).cast("long").alias("conflicts"),
+    ).select(F.lit(table).alias("table_name"), "rows_in", "rows_out", "exact_repeats", "conflicts")
 
 
 def registry_audit(registry: DataFrame) -> DataFrame:

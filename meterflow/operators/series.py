@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.text import trimmed
 from meterflow.functions.timefns import bucket_start, seconds_between, ts_lit, utc_date
 from meterflow.operators.sequences import with_previous
+from meterflow.session import fresh_dir
+from meterflow.sources.tables import write_table
 
 GAUGE_FIELDS = ("power_kw", "voltage", "current_a", "power_factor")
 
@@ -80,25 +82,23 @@ def split_series(long: DataFrame, key: str, value: str, keys: Sequence[str], wid
             .pivot(key, list(keys)).agg(fn(value)))
 
 
-def ordered_series(gauges: DataFrame, order: Sequence[str], bucket: str = "1 minute") -> DataFrame:
-    """Rows numbered 1.. in ``order`` (time first), repeats on consecutive numbers.
+def ordered_series(gauges: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows numbered 1.. in ``order``, repeats on consecutive numbers.
 
-    Copies of a row are first counted map-side (one row with a count), so a row
-    repeated millions of times never crowds one task. Distinct rows are then
-    numbered inside time buckets in parallel, each bucket offset by the running
-    total of earlier buckets' counts (taken on the small table of bucket
-    totals), and the copies are expanded back. The result is sorted by seq with
-    a distributed range sort.
+    Copies of a row are first counted map-side (one row with a count), so a row repeated
+    millions of times never crowds one task. Spark then cuts the different rows into ranges
+    of about equal size. They are stored with the number of their range, because the
+    bounds are sampled; each range is numbered by itself, from the total of the ranges before.
     """
     cols = list(gauges.columns)
-    rows = gauges.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_b", bucket_start("time", bucket))
-    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
-    totals = rows.groupBy("_b").agg(F.sum("_copies").alias("_n"))
-    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    first = (F.col("_off") + F.col("_before") + F.lit(1)).cast("long")
-    numbered = within.join(offsets, "_b").withColumn(
+    rows = gauges.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    rows = write_table(ranged, fresh_dir(gauges.sparkSession, "ordered-series"))
+    within = F.sum("_copies").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))  # one row per range
+    totals = rows.groupBy("_range").agg(F.sum("_copies").alias("_n")).select("_range", F.coalesce(earlier, F.lit(0)).alias("_off"))
+    first = (F.col("_off") + F.coalesce(F.col("_before"), F.lit(0)) + F.lit(1)).cast("long")
+    numbered = rows.withColumn("_before", within).join(totals, "_range").withColumn(
         "seq", F.explode(F.sequence(first, first + F.col("_copies") - F.lit(1))))
     return numbered.select("seq", *cols).orderBy("seq")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import balance as B
 from meterflow.operators.forecast import load_forecast as forecast_load
-from meterflow.plans.sqltext import DAY, QUARTER, bucket, trim
+from meterflow.plans.sqltext import DAY, HOUR, QUARTER, bucket, trim
 from meterflow.sources.tables import Tables
 
 
@@ -58,6 +58,52 @@ FROM sites GROUP BY 1, 2
 """
 
 
+def peak_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The submeters behind each site's daily demand peak, to decide what to shift."""
+    t = Tables(spark, tables_dir)
+    return B.peak_contributors(t.power_readings, t.meter_registry)
+
+
+PEAK_CONTRIBUTORS_SQL = f"""
+WITH peaks AS ({PEAK_DEMAND_SQL}),
+  means AS (SELECT {bucket('time', QUARTER)} AS start, meter_id, {_SITE} AS site, avg(abs(power_kw)) AS kw
+            FROM (SELECT DISTINCT * FROM power_readings WHERE isfinite(power_kw))
+            WHERE meter_id IN (SELECT meter_id FROM meter_registry WHERE meter_type = 'electricity' AND NOT is_main)
+            GROUP BY 1, 2, 3),
+  daily AS (SELECT CAST(start AS DATE) AS day, meter_id, avg(kw) AS mean_kw FROM means GROUP BY 1, 2)
+SELECT p.day, p.site, m.meter_id, p.peak_start, m.kw, d.mean_kw, 100 * m.kw / nullif(p.peak_kw, 0) AS percent
+FROM peaks p JOIN means m ON m.start = p.peak_start AND m.site IS NOT DISTINCT FROM p.site
+JOIN daily d ON d.day = p.day AND d.meter_id = m.meter_id
+"""
+
+
+def unusual_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every meter's hourly load against its range at that hour on other days, to find leaks and machines left running."""
+    t = Tables(spark, tables_dir)
+    return B.unusual_load({"electricity": (t.power_readings, "power_kw"), "water": (t.water_readings, "flow_rate_m3h"),
+                           "steam": (t.steam_readings, "flow_rate_kgh")})
+
+
+UNUSUAL_LOAD_SQL = f"""
+WITH rows AS (SELECT 'electricity' AS utility, time, meter_id, power_kw AS v FROM (SELECT DISTINCT * FROM power_readings)
+              UNION ALL SELECT 'water', time, meter_id, flow_rate_m3h FROM (SELECT DISTINCT * FROM water_readings)
+              UNION ALL SELECT 'steam', time, meter_id, flow_rate_kgh FROM (SELECT DISTINCT * FROM steam_readings)),
+  loads AS (SELECT {bucket('time', HOUR)} AS hour, utility, meter_id, avg(v) AS load FROM rows WHERE isfinite(v) GROUP BY 1, 2, 3)
+SELECT a.hour, a.utility, a.meter_id, any_value(a.load) AS load, CAST(count(b.load) AS INTEGER) AS other_days,
+       median(b.load) AS usual, min(b.load) AS low, max(b.load) AS high
+FROM loads a LEFT JOIN loads b ON a.utility = b.utility AND a.meter_id = b.meter_id AND a.hour <> b.hour
+  AND epoch_us(a.hour) % 86400000000 = epoch_us(b.hour) % 86400000000
+GROUP BY 1, 2, 3
+"""
+
+
+def consumption_by_tag(spark: SparkSession, tables_dir: str, having: dict[str, str] | None = None) -> DataFrame:
+    """Daily electricity and water use by the meters' free-form tags, such as vendor or transformer ratio."""
+    t = Tables(spark, tables_dir)
+    counters = {"electricity": (t.energy_counters, "total_kwh"), "water": (t.water_counters, "total_m3")}
+    return B.consumption_by_tag(counters, t.meter_registry, having)
+
+
 def counter_power_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each electricity meter's counter against its own power readings, per day."""
     t = Tables(spark, tables_dir)

@@ -108,7 +108,7 @@ def split_series(spark: SparkSession, tables_dir: str, by: str = "meter", keys:
         series, key, value, agg = t.power_readings, "meter_id", "power_kw", "avg"
     if keys is None:  # the columns of the result, so their names have to be known here
         keys = sorted(r[0] for r in series.select(key).distinct().collect())
-    return S.split_series(series.where(F.col(key).isin(keys)) if len(keys) <= 100 else series, key, value, keys, agg=agg)
+    return S.split_series(series.where(F.col(key).isin(keys)), key, value, keys, agg=agg)
 
 
 def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.timefns import utc_date
+from meterflow.functions.timefns import DAY_US, parse_instant, utc_date
 from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
+from meterflow.operators.balance import daily_counter_use
 from meterflow.plans.sqltext import trim, utc
 from meterflow.schemas import HISTORY_TABLES, TABLES
 from meterflow.session import fresh_dir, run_concurrently
 from meterflow.sources import copytext as CT
+from meterflow.sources.facts import load_history
+from meterflow.sources.partitions import (ENTRY, digest, files_by_date, is_store, live_partitions, merge_dates, read_stored, record,
+                                          renew_list, withdraw, write_partitions)
 from meterflow.sources.tables import Tables, write_table
 
 REGISTRY_AS_OF = "2025-03-10T00:00:00Z"
@@ -101,9 +105,12 @@ def dedupe_readings(spark: SparkSession, tables_dir: str, sink_dir: str | None =
     """Write each history table with one row per (meter_id, time) and report what was removed."""
     t = Tables(spark, tables_dir)
     sink = sink_dir or fresh_dir(spark, "dedupe")
-    run_concurrently([lambda n=name: HI.store_partitioned(RG.deduplicated(t[n]), os.path.join(sink, n))
-                      for name in HISTORY_TABLES])
-    return _union([RG.dedupe_stats(t[name], name) for name in HISTORY_TABLES])
+
+    def dedupe(name: str) -> DataFrame:
+        # The counts are stored beside the readings, so that one aggregation serves both.
+        return RG.dedupe_stats(HI.store_partitioned(RG.deduplicated(t[name]), os.path.join(sink, name)), name)
+
+    return _union(run_concurrently([lambda n=name: dedupe(n) for name in HISTORY_TABLES]))
 
 
 DEDUPE_READINGS_SQL = "\nUNION ALL ".join(
@@ -140,38 +147,107 @@ TABLE_COVERAGE_SQL = "\nUNION ALL ".join(
     f"count(*) AS rows FROM {name}" for name, col in COVERAGE_TABLES.items())
 
 
-def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF, days: int = 180,
-                    prefix: str | None = None) -> DataFrame:
-    """Expire whole UTC days older than the retention window from the five raw history tables.
+def stored_history(spark: SparkSession, tables_dir: str) -> str:
+    """The store to maintain: ``tables_dir`` if it is one, otherwise a new store with its history."""
+    if is_store(spark, tables_dir):
+        return tables_dir
+    store, t = fresh_dir(spark, "store"), Tables(spark, tables_dir)
+    run_concurrently([lambda n=name: load_history(t[n], store, n) for name in HISTORY_TABLES])
+    return store
+
 
-    The history is loaded into new catalog tables partitioned by date, which own
-    their files: dropping an expired date removes its data and rewrites nothing.
-    With a ``prefix`` the tables stay as ``<prefix>_<name>``; without one they are
-    removed at the end. A table that exists already is an error and is left alone,
-    since only data that this run has written may be removed.
+def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF, days: int = 180) -> DataFrame:
+    """Expire whole UTC days older than the retention window from the five raw history tables of a store.
+
+    Expired dates leave the list of live partitions, so no reader sees them any more. No
+    history is copied and no file removed; storage rules may delete the files later.
     Rollups, the registry and monitoring tables are not touched. Returns one row of
-    counts per table, measured before the drop.
+    counts per table, measured before the step.
     """
-    t = Tables(spark, tables_dir)
+    store = stored_history(spark, tables_dir)
     keep_from = HI.retention_cutoff(as_of, days)
-    names = {name: f"{prefix or 'history_' + uuid.uuid4().hex[:10]}_{name}" for name in HISTORY_TABLES}
-
-    def expire(name: str):
-        table = names[name]
-        (t[name].withColumn("date", utc_date("time")).repartition("date")
-         .write.format("parquet").partitionBy("date").mode("error").saveAsTable(table))
-        stats = HI.retention_stats(spark.table(table), name, keep_from).first()
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-            day = partition.removeprefix("date=")
-            if day < keep_from.isoformat():
-                spark.sql(f"ALTER TABLE {table} DROP PARTITION (date = DATE'{day}')")
-        if not prefix:
-            spark.sql(f"DROP TABLE {table}")
-        return stats
-
-    rows = run_concurrently([lambda n=name: expire(n) for name in HISTORY_TABLES])
+    live = live_partitions(spark, store).where(F.col("table").isin(*HISTORY_TABLES)).collect()  # folder names, not rows
+    expired = [p for p in live if p["date"] and p["date"] < keep_from]
+
+    def counts(name: str) -> tuple:
+        own = [p for p in live if p["table"] == name]
+        dropped = sum(p["rows"] for p in own if p in expired)
+        kept = [p["date"] for p in own if p not in expired and p["date"]]
+        # Only the oldest date can hold the oldest row.
+        oldest = read_stored(spark, store, name, TABLES[name], (min(kept),) * 2).agg(F.min("time")).first()[0] if kept else None
+        rows = sum(p["rows"] for p in own)
+        return name, rows, dropped, rows - dropped, oldest
+
+    found = run_concurrently([lambda n=name: counts(n) for name in HISTORY_TABLES])
+    if expired:
+        withdraw(store, spark.createDataFrame(expired, ENTRY))
     schema = "table_name string, rows_before bigint, rows_dropped bigint, rows_kept bigint, oldest_kept timestamp"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(found, schema)
+
+
+COUNTERS = {"electricity": ("energy_counters", "total_kwh"), "water": ("water_counters", "total_m3")}
+DAILY_USE = "time timestamp, utility string, meter_id string, consumed double, last struct<time:timestamp,value:double>"
+
+
+def archive_daily_use(spark: SparkSession, tables_dir: str, as_of: str = REGISTRY_AS_OF, days: int = 180) -> DataFrame:
+    """Store every meter's daily use for good and expire the raw counter readings of those dates.
+
+    Each archived day keeps its last reading, from which the use of the next day is counted.
+    The archive and the end of the raw dates take effect together, so an interrupted run
+    loses nothing and a later one changes no archived figure; readings that arrive after
+    their date was archived are ignored. Returns the use of archived and of remaining days.
+    """
+    store = stored_history(spark, tables_dir)
+    keep_from = HI.retention_cutoff(as_of, days)
+    archive = read_stored(spark, store, "daily_use", DAILY_USE, settle=False)
+    until = archive.agg(F.max(utc_date("time"))).first()[0] or dt.date(1000, 1, 1)
+    parts = []
+    for utility, (table, value) in COUNTERS.items():
+        before = archive.where(F.col("utility") == utility).groupBy("meter_id").agg(F.max("last").alias("last"))
+        readings = Tables(spark, store)[table].where(utc_date("time") > F.lit(until))
+        known = readings.unionByName(before.select("last.time", "meter_id", F.col("last.value").alias(value)))
+        parts.append(daily_counter_use(known, value, last=True).where(F.col("day") > F.lit(until)).select(
+            F.timestamp_micros(F.unix_date("day") * F.lit(DAY_US)).alias("time"), F.lit(utility).alias("utility"), "meter_id", F.col("used").alias("consumed"), "last"))
+    use = write_table(_union(parts), fresh_dir(spark, "daily-use"))
+    past = utc_date("time") < F.lit(keep_from)
+    new = use.where(past)
+    raw = live_partitions(spark, store).where(F.col("table").isin(*[t for t, _ in COUNTERS.values()]) & (F.col("date") < F.lit(keep_from)))
+    if not new.isEmpty() or not raw.isEmpty():
+        entries = write_partitions(new, store, "daily_use", digest(new), False)
+        record(store, entries.unionByName(raw.withColumn("live", F.lit(False))))
+    return archive.union(use).select(utc_date("time").alias("day"), "utility", "meter_id", "consumed", past.alias("expired"))
+
+
+def daily_use_sql(as_of: str, days: int) -> str:
+    day = "CAST(make_timestamp(epoch_us(time) - epoch_us(time) % 86400000000) AS DATE)"
+    steps = " UNION ALL ".join(
+        f"SELECT {day} AS day, '{utility}' AS utility, meter_id, coalesce(greatest({value} - lag({value}) OVER w, 0), 0) AS rise "
+        f"FROM (SELECT DISTINCT time, meter_id, {value} FROM {table} WHERE isfinite({value})) WINDOW w AS (PARTITION BY meter_id ORDER BY time, {value})"
+        for utility, (table, value) in COUNTERS.items())
+    return (f"SELECT day, utility, meter_id, sum(rise) AS consumed, day < DATE '{HI.retention_cutoff(as_of, days)}' AS expired "
+            f"FROM ({steps}) GROUP BY 1, 2, 3")
+
+
+def compact_readings(spark: SparkSession, store_dir: str, as_of: str = "2025-03-09T22:00:00Z") -> DataFrame:
+    """Merge the files of every closed UTC date of a store's history tables; open dates stay as they are.
+
+    A date is closed when it ends at or before ``as_of``. Returns its rows and how many
+    files held them before and after.
+    """
+    today = parse_instant(as_of).date()
+
+    def merge(name: str) -> list[tuple]:
+        before = files_by_date(spark, store_dir, name)
+        merge_dates(spark, store_dir, name, TABLES[name], today)
+        after = files_by_date(spark, store_dir, name)
+        live = live_partitions(spark, store_dir).where((F.col("table") == name) & F.col("date").isNotNull())
+        rows = live.groupBy("date").agg(F.sum("rows").alias("rows")).collect()
+        return [(name, r["date"], r["date"] < today, r["rows"], before[r["date"]], after[r["date"]]) for r in rows]
+
+    found = run_concurrently([lambda n=name: merge(n) for name in HISTORY_TABLES])
+    renew_list(spark, store_dir)
+    schema = "table_name string, day date, closed boolean, rows bigint, files_before bigint, files_after bigint"
+    return spark.createDataFrame([row for part in found for row in part], schema)
 
 
 def _retention_sql(as_of: str, days: int) -> str:

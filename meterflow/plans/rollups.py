@@ -67,10 +67,11 @@ FROM (SELECT DISTINCT * FROM water_counters WHERE isfinite(total_m3)) GROUP BY 1
 """
 
 
-def refresh_stored_rollup(spark: SparkSession, raw: DataFrame, rollup_path: str, as_of: str,
+def refresh_stored_rollup(spark: SparkSession, tables_dir: str, rollup_path: str, as_of: str,
                           name: str = "hourly_electricity") -> DataFrame:
     """Refresh a stored rollup in place: recompute the window's hour buckets and
     overwrite only the date partitions they fall in (dynamic partition overwrite).
+    Of raw tables kept by date, only the dates of the window are read.
 
     The merged partitions are staged first, because a job cannot overwrite the
     files it is reading. Other partitions, and other hours of the touched dates,
@@ -79,6 +80,7 @@ def refresh_stored_rollup(spark: SparkSession, raw: DataFrame, rollup_path: str,
     start, end = RU.refresh_window(as_of)
     stored = spark.read.parquet(rollup_path)
     if end > start:
+        raw = Tables(spark, tables_dir).between(start, end)[RU.ROLLUP_SOURCE[name][0]]
         touched = stored.where(F.col("date").between(start.date(), end.date()))
         merged = RU.refreshed_rollup(touched.drop("date"), raw, as_of, name).withColumn("date", utc_date("bucket"))
         staged = write_table(merged, fresh_dir(spark, f"{name}-refresh"), partition_by=["date"])

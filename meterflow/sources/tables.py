@@ -1,7 +1,7 @@
 """Typed readers for the metering tables stored as Parquet.
 
 A table ``name`` lives at ``<tables_dir>/<name>.parquet``: a file, a folder of part
-files, or a folder partitioned by ``date``, as ingest writes it. Reading with the
+files, a folder partitioned by ``date``, or live partitions as ingest writes them. Reading with the
 explicit schema keeps the columns the same for all of them and lets Catalyst prune
 columns and push filters into the scan.
 """
@@ -9,45 +9,31 @@ columns and push filters into the scan.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterflow.functions.timefns import UTC, parse_instant
 from meterflow.schemas import HISTORY_TABLES, TABLES
 from meterflow.session import fresh_dir
-
-
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+from meterflow.sources.partitions import is_store, read_stored, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Read one metering table with its declared schema.
 
-    Ingest stores readings in batches with the time each was received. Of several
-    readings of one meter and time, the one received last is returned; rows loaded
-    as history, without such a time, stay as they are. ``dates``
-    skips the other partitions of tables stored by date.
+    The history tables of a store come from its live partitions, with one row for each
+    reading that landed. ``dates`` skips the other partitions of tables stored by date.
     """
     schema = TABLES[name]
-    if name not in HISTORY_TABLES:
-        return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.names)
-    stored = T.StructType([*schema.fields, T.StructField("received_at", T.TimestampType())])
-    table = spark.read.schema(stored).parquet(table_path(tables_dir, name))
+    if name in HISTORY_TABLES and is_store(spark, tables_dir):
+        return read_stored(spark, tables_dir, name, schema, dates)
+    table = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     if dates and "date" in table.columns:
         table = table.where(F.col("date").between(*dates))
-    if "batch" in table.columns:
-        values = [c for c in schema.names if c not in ("time", "meter_id")]
-        newest = F.max(F.struct("received_at", *values)).alias("newest")
-        landed = table.where(F.col("received_at").isNotNull()).groupBy("time", "meter_id").agg(newest)
-        loaded = table.where(F.col("received_at").isNull()).select(*schema.names)
-        table = landed.select("time", "meter_id", "newest.*").select(*schema.names).unionByName(loaded)
     return table.select(*schema.names)
 
 

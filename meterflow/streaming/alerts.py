@@ -9,8 +9,8 @@ is set to the next tick, so an instance is evaluated even when it sends
 nothing - silence is exactly when the heartbeat alert must fire.
 
 The clock that moves the watermark is part of the input: status rows of all
-instances plus clock rows (instance null). Live, the clock is a ``rate`` source
-stamped with the current time; a replay lands one clock row past its end.
+instances plus clock rows (instance null). Live, the clock is :func:`live_clock`, and
+ticks have no end; a replay lands one clock row past its end.
 Output rows are (instance, tick, state, from_state) for every evaluated tick,
 written to a file sink that commits exactly once per micro-batch.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -53,6 +53,12 @@ def _watermark_us(state: GroupState) -> int:
         return 0
 
 
+def _ticks(start, end) -> tuple[int, int]:
+    """The first and the last tick; without an end, one that no clock reaches."""
+    first, last = whole_minutes(start, end or start)
+    return first, last if end else 1 << 62
+
+
 def _limit(state: GroupState, end_us: int) -> int:
     wm = _watermark_us(state)
     return min(end_us, wm - wm % MINUTE_US)
@@ -64,9 +70,9 @@ def _schedule(state: GroupState, next_tick: int, end_us: int) -> None:
         state.setTimeoutTimestamp(max(next_tick // 1000 - 1, wm_ms + 1))
 
 
-def heartbeat_states(start, end, max_age_s: float = 300.0, hold_minutes: int = 2):
+def heartbeat_states(start, end=None, max_age_s: float = 300.0, hold_minutes: int = 2):
     """State function for the silence alert; input column heartbeat_us (epoch micros, nullable)."""
-    start_us, end_us = whole_minutes(start, end)
+    start_us, end_us = _ticks(start, end)
     hold_us, age_us = hold_minutes * 60 * _US, int(max_age_s * _US)
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -108,9 +114,9 @@ def heartbeat_states(start, end, max_age_s: float = 300.0, hold_minutes: int = 2
     return fn
 
 
-def gateway_states(start, end, window_minutes: int = 5, hold_minutes: int = 1):
+def gateway_states(start, end=None, window_minutes: int = 5, hold_minutes: int = 1):
     """State function for the disconnection alert; input column failure_us (epoch micros of a failure, else null)."""
-    start_us, end_us = whole_minutes(start, end)
+    start_us, end_us = _ticks(start, end)
     hold_us, win_us = hold_minutes * 60 * _US, window_minutes * 60 * _US
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -182,3 +188,22 @@ def alert_stream(events: DataFrame, clock: DataFrame, state_fn, state_schema: st
 
 HEARTBEAT_STATE = "next_tick long, last_hb long, pending string, run_start long, prev string"
 GATEWAY_STATE = "next_tick long, failures string, run_start long, prev string"
+
+
+def live_clock(spark: SparkSession) -> DataFrame:
+    """One row a second with the current time, for as long as the query runs."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("time"))
+
+
+def alert_changes(states: DataFrame, alert: str, instance: str) -> DataFrame:
+    """The ticks at which an instance starts or stops alerting."""
+    fired, before = F.col("state") == "Alerting", F.col("from_state") == "Alerting"
+    return states.where(fired != before).select("tick", F.lit(alert).alias("alert"), F.col(instance).alias("instance"), fired.alias("fired"))
+
+
+def notifications(changes: DataFrame) -> DataFrame:
+    """One row per tick and alert with a change: the instances that ``fired`` and those that ``resolved``."""
+    def listed(chosen):
+        return F.sort_array(F.collect_set(F.when(chosen, F.col("instance"))))
+
+    return changes.groupBy("tick", "alert").agg(listed(F.col("fired")).alias("fired"), listed(~F.col("fired")).alias("resolved"))

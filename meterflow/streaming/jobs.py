@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterflow.functions.timefns import bucket_start, utc_date
+from meterflow.functions.timefns import HOUR_US, bucket_start, floor_micros, utc_date
 from meterflow.operators import frames as FR
-from meterflow.operators.rollups import hourly_rollup
+from meterflow.operators.alerts import GATEWAY_ALERT, HEARTBEAT_ALERT
+from meterflow.operators.rollups import ROLLUPS, hourly_rollup
 from meterflow.sources import facts
+from meterflow.sources.partitions import digest
 from meterflow.sources.tables import staged
 from meterflow.streaming import alerts as SA
 
@@ -40,7 +42,8 @@ def start_frame_ingest(frames: DataFrame, wiring: DataFrame, register_map: DataF
     """Decode, validate and store every micro-batch of frames into the fact tables and quarantine.
 
     Each batch is joined to the static wiring; the decoded batch is staged once
-    (so the outputs do not decode it again) and written under its batch id.
+    (so the outputs do not decode it again) and stored as a delivery, which adds nothing
+    if the stream repeats it, with its checkpoint or without.
     A bad frame is quarantined with its reason and never fails the batch.
     """
     specs = FR.register_fields(register_map)
@@ -48,41 +51,49 @@ def start_frame_ingest(frames: DataFrame, wiring: DataFrame, register_map: DataF
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = FR.decode_wide(FR.resolve(FR.distinct_frames(batch), wiring), specs)
         with staged(decoded, "decoded-frames") as rows:
-            facts.write_ingest_batch(rows, sink_dir, batch_id)
+            facts.store_frames(rows, sink_dir)
 
     writer = frames.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def _store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write rows under their date and the batch id; a repeated batch replaces only itself."""
-    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "batch").parquet(path))
+def _store_batch(rows: DataFrame, path: str, batch: int | str, by: str = "date") -> None:
+    """Write rows under their date and the name of the batch; a repeated batch replaces only itself."""
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by, "batch").parquet(path))
 
 
 def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str, available_now: bool = False,
                  interval: str = "1 minute") -> StreamingQuery:
     """Maintain one hourly rollup from a stream of raw rows, late rows included.
 
-    Each micro-batch stores its raw rows by date, then recomputes the hours of the
-    meters it touched, and no others, from what is stored for those dates. The new
-    figures are added under the batch id; :func:`read_rollup` returns the newest of
-    each hour and meter. The stream holds no state. Raw dates that no late row can
-    reach any more may be expired by the storage's own rules.
+    Each micro-batch stores its raw rows by hour, then recomputes the hours it touched from
+    what is stored for them. No other hour is listed or read, so the work of a batch does not
+    grow with the age of the store. The stream holds no state; raw hours that no late row
+    can reach any more may be expired by the storage's own rules.
+
+    Batches are named by their rows, so a stream that begins again without its checkpoint
+    replaces nothing. :func:`read_rollup` returns the newest figures of each hour and meter.
     """
     raw_path = os.path.join(store_dir, "raw", name)
     rollup_path = os.path.join(store_dir, name)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def write_batch(batch: DataFrame, _: int) -> None:
+        hours = [r[0] for r in batch.select((floor_micros("time", HOUR_US) / HOUR_US).cast("long")).distinct().collect()]  # hours, not rows
+        if not hours:
             return
-        dated = batch.withColumn("date", utc_date("time"))
-        _store_batch(dated, raw_path, batch_id)
+        delivery = digest(batch)
+        hour = (floor_micros("time", HOUR_US) / HOUR_US).cast("long")
+        _store_batch(batch.withColumn("hour", hour), raw_path, delivery, "hour")
         bucket = bucket_start("time", "1 hour").alias("bucket")
-        touched = dated.select("date", "meter_id", bucket).distinct()
-        stored = batch.sparkSession.read.parquet(raw_path).select("*", bucket)
-        affected = stored.join(touched, ["date", "meter_id", "bucket"], "left_semi").select(*batch.columns)
-        _store_batch(hourly_rollup(affected, name).withColumn("date", utc_date("bucket")), rollup_path, batch_id)
+        touched = batch.select("meter_id", bucket).distinct()
+        stored = batch.sparkSession.read.schema(batch.schema).option("basePath", raw_path).parquet(
+            *[os.path.join(raw_path, f"hour={'__HIVE_DEFAULT_PARTITION__' if h is None else h}") for h in hours])
+        affected = stored.select(*batch.columns, bucket).join(touched, ["meter_id", "bucket"], "left_semi").select(*batch.columns)
+        # Stored rows only become more, so the figures made from most rows are the newest.
+        rows = affected.groupBy("meter_id", bucket).agg(F.count("*").alias("n_rows"))
+        figures = hourly_rollup(affected, name).join(rows, ["meter_id", "bucket"])
+        _store_batch(figures.withColumn("date", utc_date("bucket")), rollup_path, delivery)
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
@@ -91,8 +102,8 @@ def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str,
 def read_rollup(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     """A streamed rollup as a table: the newest figures of each hour and meter."""
     stored = spark.read.parquet(os.path.join(store_dir, name))
-    values = [c for c in stored.columns if c not in ("bucket", "meter_id", "date", "batch")]
-    newest = F.max_by(F.struct(*values), "batch").alias("newest")
+    values = [c for c, _ in ROLLUPS[name]]
+    newest = F.max_by(F.struct(*values), "n_rows").alias("newest")
     return stored.groupBy("bucket", "meter_id").agg(newest).select("bucket", "meter_id", "newest.*")
 
 
@@ -142,19 +153,46 @@ def start_file_sink(df: DataFrame, path: str, checkpoint_dir: str, available_now
     return _trigger(writer, available_now, interval).start()
 
 
-def heartbeat_alert_stream(rounds: DataFrame, clock: DataFrame, start, end, lateness: str) -> DataFrame:
+def heartbeat_alert_stream(rounds: DataFrame, clock: DataFrame, start, end=None, *, lateness: str) -> DataFrame:
     """Silence alert states per (collector, tick) from streams of rounds and clock rows."""
     states = SA.alert_stream(SA.heartbeat_events(rounds), clock, SA.heartbeat_states(start, end), SA.HEARTBEAT_STATE,
                              lateness)
     return states.withColumnRenamed("instance", "collector_id")
 
 
-def gateway_alert_stream(status: DataFrame, clock: DataFrame, start, end, lateness: str) -> DataFrame:
+def gateway_alert_stream(status: DataFrame, clock: DataFrame, start, end=None, *, lateness: str) -> DataFrame:
     """Disconnection alert states per (gateway, tick) from streams of status and clock rows."""
     states = SA.alert_stream(SA.status_events(status), clock, SA.gateway_states(start, end), SA.GATEWAY_STATE,
                              lateness)
     return states.withColumnRenamed("instance", "gateway_name")
 
 
+def start_live_alerts(rounds: DataFrame, status: DataFrame, store_dir: str, checkpoint_dir: str, start, lateness: str,
+                      clocks: tuple[DataFrame, DataFrame] | None = None, available_now: bool = False,
+                      interval: str = "10 seconds") -> list[StreamingQuery]:
+    """Watch collectors and gateways without end: each change of an alert is written once, also across restarts.
+
+    Ticks begin at ``start`` and are judged ``lateness`` after they pass, whether or not rows
+    arrive. ``clocks`` replaces the clock of each alert, for replays. :func:`read_notifications`
+    returns what was written.
+    """
+    spark = rounds.sparkSession
+    beats, attempts = clocks or (SA.live_clock(spark), SA.live_clock(spark))
+    changes = {
+        HEARTBEAT_ALERT: SA.alert_changes(heartbeat_alert_stream(rounds, beats, start, lateness=lateness), HEARTBEAT_ALERT, "collector_id"),
+        GATEWAY_ALERT: SA.alert_changes(gateway_alert_stream(status, attempts, start, lateness=lateness), GATEWAY_ALERT, "gateway_name")}
+    return [start_file_sink(rows, os.path.join(store_dir, alert), os.path.join(checkpoint_dir, alert), available_now, interval)
+            for alert, rows in changes.items()]
+
+
+CHANGES = "tick timestamp, alert string, instance string, fired boolean"
+
+
+def read_notifications(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Who started and who stopped alerting, one row per tick and alert."""
+    parts = [spark.read.schema(CHANGES).parquet(os.path.join(store_dir, alert)) for alert in (HEARTBEAT_ALERT, GATEWAY_ALERT)]
+    return SA.notifications(parts[0].union(parts[1]))
+
+
 CLOCK_SCHEMA = "time timestamp"
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from meterflow.functions.tags import parse_tags
 from meterflow.operators import balance as B
 from meterflow.operators import consumption as C
 from meterflow.operators.forecast import load_forecast
@@ -18,6 +19,8 @@ CASES = [
     (balance.peak_demand, balance.PEAK_DEMAND_SQL),
     (balance.counter_power_check, balance.COUNTER_POWER_CHECK_SQL),
     (balance.steam_consumption, balance.STEAM_CONSUMPTION_SQL),
+    (balance.peak_contributors, balance.PEAK_CONTRIBUTORS_SQL),
+    (balance.unusual_load, balance.UNUSUAL_LOAD_SQL),
 ]
 
 
@@ -74,3 +77,27 @@ def test_forecast_covers_hours_without_history(spark):
                                      "time timestamp, meter_id string, power_kw double")
     rows = {r.hour.hour: r.forecast_kw for r in load_forecast(readings, _t(0, day=2)).collect()}
     assert len(rows) == 24 and (rows[3], rows[4], rows[5]) == pytest.approx((5.0, 7.0, 6.0))
+
+
+@pytest.mark.parametrize("text,tags", [
+    ('{"vendor": "Acme", "ratio": 1.50, "big": 1e3, "on": true, "no": null, "list": [1], "more": {"a": 1}}',
+     {"vendor": "Acme", "ratio": "1.50", "big": "1e3", "on": "true"}),
+    ('{"a": "1", "a": "{}"}', {"a": "{}"}), ("{}", {}), (None, {}), ("", {}), ("[1]", {}), ("not JSON", {}), ('{"a": NaN}', {}), ("[" * 100_000, {}),
+])
+def test_tags_are_read_as_written(text, tags):
+    assert parse_tags(text) == tags
+
+
+def test_consumption_by_tag(spark):
+    counters = spark.createDataFrame(
+        [(_t(0), "A", 1.0), (_t(1), "A", 4.0), (_t(1), "A", 4.0), (_t(0), "B", 9.0), (_t(2), "B", 1.0), (_t(3), "B", 3.0), (_t(0), "M", 0.0), (_t(1), "M", 50.0)],
+        "time timestamp, meter_id string, total_kwh double")
+    tags = [("A", False, '{"vendor": "x", "site": 1}'), ("B", False, '{"vendor": "x"}'), ("M", True, '{"vendor": "x"}')]
+    registry = spark.createDataFrame([(m, "electricity", main, t) for m, main, t in tags], "meter_id string, meter_type string, is_main boolean, tags string")
+
+    def used(**having):
+        rows = B.consumption_by_tag({"electricity": (counters, "total_kwh")}, registry, having).collect()
+        return {(r.tag, r.value): (r.consumed, r.meters) for r in rows}
+
+    assert used() == {("vendor", "x"): (5.0, 2), ("site", "1"): (3.0, 1)}
+    assert used(site="1") == {("vendor", "x"): (3.0, 1), ("site", "1"): (3.0, 1)} and used(site="2") == {}

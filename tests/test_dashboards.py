@@ -6,11 +6,15 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import series as S
+from meterflow.operators.rollups import hourly_rollup
 from meterflow.plans import dashboards as D
 from meterflow.plans import rollups as RP
+from meterflow.schemas import TABLES
 from meterflow.sources.tables import Tables
+from meterflow.streaming import jobs
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -101,6 +105,11 @@ def test_split_series_takes_many_meters_and_gateways(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "power_readings.parquet"))
     (row,) = D.split_series(spark, str(tmp_path)).collect()
     assert len(row) == 1002 and row["E-1000"] == 1000.0
+    # Minutes in which no chosen meter has a reading have no row, however many meters are chosen.
+    spark.range(102).selectExpr("timestamp_micros(id * 60000000) AS time", "'E-' || id AS meter_id", "double(id) AS power_kw", "1d AS voltage",
+                                "1d AS current_a", "1d AS power_factor").write.parquet(str(tmp_path / "more" / "power_readings.parquet"))
+    for n in (100, 101):
+        assert D.split_series(spark, str(tmp_path / "more"), keys=[f"E-{i}" for i in range(n)]).count() == n
     gateways = D.split_series(spark, tables_dir("sf0.001"), by="gateway")
     assert len(gateways.columns) > 1 and gateways.count() > 0
 
@@ -114,16 +123,51 @@ def test_refresh_replaces_only_window_buckets(spark, tmp_path):
     late = [(ts(h, 30), "E-1", 3.0, 380.0, 1.0, 0.9) for h in (8, 9, 10, 11)]
     raw_early = spark.createDataFrame(early, schema)
     raw_all = spark.createDataFrame(early + late, schema)
-    from meterflow.operators.rollups import hourly_rollup
     path = str(tmp_path / "rollup")
     RP.write_rollup(hourly_rollup(raw_early, "hourly_electricity"), path)
-    after = RP.refresh_stored_rollup(spark, raw_all, path, "2025-03-09T12:00:00Z")
+    raw_all.withColumn("date", F.to_date("time")).write.partitionBy("date").parquet(str(tmp_path / "power_readings.parquet"))
+    after = RP.refresh_stored_rollup(spark, str(tmp_path), path, "2025-03-09T12:00:00Z")
     got = {r.bucket.hour: r.avg_kw for r in after.collect()}
     assert got == {8: 1.0, 9: 2.0, 10: 2.0, 11: 1.0}
-    again = RP.refresh_stored_rollup(spark, raw_all, path, "2025-03-09T12:30:00Z")
+    again = RP.refresh_stored_rollup(spark, str(tmp_path), path, "2025-03-09T12:30:00Z")
     assert {r.bucket.hour: r.avg_kw for r in again.collect()} == {8: 1.0, 9: 2.0, 10: 2.0, 11: 1.0}
 
 
+def test_refresh_reads_only_the_dates_of_its_window(spark, tmp_path):
+    row = "'E-1' AS meter_id, 1d AS power_kw, 1d AS voltage, 1d AS current_a, 1d AS power_factor"
+    days = spark.range(10).selectExpr("timestamp_micros(id * 86400000000 + 32400000000) AS time", row, "date_from_unix_date(int(id)) AS date")
+    days.write.partitionBy("date").parquet(str(tmp_path / "power_readings.parquet"))
+    # A file that is no Parquet, made for this test: whoever reads its date fails.
+    (tmp_path / "power_readings.parquet" / "date=1970-01-02" / "part-broken.parquet").write_text("broken")
+    empty = hourly_rollup(Tables(spark, str(tmp_path)).power_readings.limit(0), "hourly_electricity")
+    path = str(tmp_path / "rollup")
+    empty.withColumn("date", F.to_date("bucket")).write.parquet(path)
+    assert [r.bucket.day for r in RP.refresh_stored_rollup(spark, str(tmp_path), path, "1970-01-05T12:00:00Z").collect()] == [5]
+
+
+def test_streamed_rollup_reads_only_touched_hours(spark, tmp_path):
+    def deliver(name, *hours):
+        rows = [(dt.datetime(2025, 3, 9, h, m, tzinfo=dt.timezone.utc), "W", float(m)) for h, m in hours]
+        spark.createDataFrame(rows, TABLES["water_readings"]).write.parquet(str(tmp_path / "landing" / name))
+
+    def rollup(checkpoint):
+        raw = jobs.file_stream(spark, str(tmp_path / "landing" / "*"), TABLES["water_readings"])
+        jobs.start_rollup(raw, "hourly_water", str(tmp_path), str(tmp_path / checkpoint), available_now=True).awaitTermination()
+        return {r.bucket.hour: r.max_flow for r in jobs.read_rollup(spark, str(tmp_path), "hourly_water").collect()}
+
+    deliver("a", (1, 5), (2, 5))
+    assert rollup("first") == {1: 5.0, 2: 5.0}
+    deliver("b", (2, 9), (3, 1))
+    assert rollup("first") == {1: 5.0, 2: 9.0, 3: 1.0}
+    assert rollup("lost checkpoint") == {1: 5.0, 2: 9.0, 3: 1.0}
+    # A file that is no Parquet, made for this test, in the hour that nothing reaches any more.
+    first = min((tmp_path / "raw" / "hourly_water").glob("hour=*"))
+    (first / "batch=x").mkdir()
+    (first / "batch=x" / "part-broken.parquet").write_text("broken")
+    deliver("c", (3, 7))
+    assert rollup("first") == {1: 5.0, 2: 9.0, 3: 7.0}
+
+
 def test_stale_meters_on_larger_set(spark):
     path = tables_dir("sf0.1")
     assert_same_rows(D.stale_meters(spark, path), duck(path), D.STALE_METERS_SQL, min_rows=1)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
-import uuid
+import pathlib
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
 from meterflow.plans import maintenance as MT
+from meterflow.plans.ingest import ingest_frames
 from meterflow.schemas import HISTORY_TABLES, METER_REGISTRY
+from meterflow.session import fresh_dir
 from meterflow.sources import copytext as CT
-from tests.conftest import assert_same_rows, duck, tables_dir
+from meterflow.sources.facts import load_history
+from meterflow.sources.tables import Tables
+from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
 
 CASES = [
     (MT.register_meters, MT.REGISTER_METERS_SQL),
@@ -46,28 +48,67 @@ def test_retention_with_short_window_drops_whole_days(spark):
         assert r.oldest_kept.date() >= dt.date(2025, 3, 7)
 
 
-def test_retention_removes_the_files_of_expired_days(spark):
-    prefix = "kept_" + uuid.uuid4().hex[:8]
-    path = tables_dir("sf0.001")
-    try:
-        first = {r.table_name: r for r in MT.apply_retention(spark, path, days=3, prefix=prefix).collect()}
-        files = [f for name in HISTORY_TABLES for f in spark.table(f"{prefix}_{name}").inputFiles()]
-        assert files and min(re.search(r"date=([0-9-]+)", f)[1] for f in files) == "2025-03-07"
-        folder = files[0].split("/date=")[0].removeprefix("file:").replace("///", "/")
-        assert min(d for d in os.listdir(folder) if d.startswith("date=")) == "date=2025-03-07"
-        assert first["power_readings"].rows_dropped > 0
-        assert all(spark.table(f"{prefix}_{n}").count() == r.rows_kept for n, r in first.items())
-        with pytest.raises(AnalysisException):  # tables of an earlier run are never touched
-            MT.apply_retention(spark, path, days=1, prefix=prefix)
-        assert all(spark.table(f"{prefix}_{n}").count() == r.rows_kept for n, r in first.items())
-    finally:
+def test_retention_withdraws_dates_and_keeps_files(spark):
+    store = MT.stored_history(spark, tables_dir("sf0.001"))
+    files = sorted(str(p) for p in pathlib.Path(store).rglob("date=*/**/*.parquet"))
+    first = {r.table_name: r for r in MT.apply_retention(spark, store, days=3).collect()}
+    assert first["power_readings"].rows_dropped > 0
+    for name, r in first.items():
+        kept = Tables(spark, store)[name]
+        assert kept.count() == r.rows_kept and kept.agg({"time": "min"}).first()[0] == r.oldest_kept
+        assert not any("date=2025-03-06" in f for f in kept.inputFiles())
+    for r in MT.apply_retention(spark, store, days=3).collect():
+        assert (r.rows_dropped, r.rows_before) == (0, first[r.table_name].rows_kept)
+    assert sorted(str(p) for p in pathlib.Path(store).rglob("date=*/**/*.parquet")) == files
+
+
+def test_merging_closed_dates_keeps_every_row(spark, odd):
+    store, t = fresh_dir(spark, "store"), Tables(spark, odd)
+    for part in range(3):
         for name in HISTORY_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {prefix}_{name}")
+            load_history(t[name].where(F.pmod(F.xxhash64("time", "meter_id"), F.lit(3)) == part).repartition(2), store, name)
+    rows = {name: rows_of_spark(t[name]) for name in HISTORY_TABLES}
+    for run in range(3):  # the list begins anew each time
+        report = MT.compact_readings(spark, store).collect()
+        assert {r.table_name for r in report} == set(HISTORY_TABLES)
+        for r in report:
+            assert r.closed == (r.day < dt.date(2025, 3, 9))
+            assert r.files_after == 1 if r.closed else r.files_after == r.files_before > 1
+        assert {name: rows_of_spark(Tables(spark, store)[name]) for name in HISTORY_TABLES} == rows
+        assert sum(r.rows for r in report) == sum(map(len, rows.values()))
+
+
+def test_archived_use_outlives_its_readings(spark, odd):
+    want = {days: rows_of_sql(duck(odd), MT.daily_use_sql(MT.REGISTRY_AS_OF, days)) for days in (5, 2)}
+    store = MT.stored_history(spark, odd)
+    for days in (5, 5, 2, 2):  # more expires each time, and nothing that was archived changes
+        got = rows_of_spark(MT.archive_daily_use(spark, store, days=days))
+        assert [r[:3] + r[4:] for r in got] == [r[:3] + r[4:] for r in want[days]]
+        assert [r[3] for r in got] == pytest.approx([r[3] for r in want[days]])
+        assert Tables(spark, store).energy_counters.agg({"time": "min"}).first()[0].date() == dt.date(2025, 3, 10 - days)
+
+
+def test_merged_readings_need_no_shuffle(spark, odd, tmp_path):
+    store, frames = str(tmp_path / "store"), Tables(spark, odd).register_frames
+    for i in range(2):
+        folder = str(tmp_path / str(i))
+        frames.where(F.xxhash64("time") % 3 != i).write.parquet(f"{folder}/register_frames.parquet")  # some come twice
+        for name in ("gateway_wiring", "register_map"):
+            Tables(spark, odd)[name].write.parquet(f"{folder}/{name}.parquet")
+        ingest_frames(spark, folder, store)
+
+    def readings():
+        table = Tables(spark, store).power_readings
+        return rows_of_spark(table), "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+
+    before, settles = readings()
+    assert settles and before
+    MT.compact_readings(spark, store, "2025-03-11T00:00:00Z")
+    assert readings() == (before, False)
 
 
 def test_register_meters_is_idempotent(spark):
     path = tables_dir("odd")
-    from meterflow.sources.tables import Tables
     t = Tables(spark, path)
     once = RG.register_meters(t.meter_registry, t.gateway_wiring, "2025-03-10T00:00:00Z")
     twice = RG.register_meters(once, t.gateway_wiring, "2025-03-10T00:00:00Z")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import struct
+import time
 
 import pytest
 
@@ -11,9 +12,12 @@ from meterflow.functions.decode import decode_float
 from meterflow.functions.timefns import whole_minutes
 from meterflow.operators import alerts as A
 from meterflow.operators import frames as FR
+from meterflow.operators.health import connection_status
 from meterflow.plans import ingest as I
 from meterflow.plans import monitoring as M
+from meterflow.schemas import GATEWAY_STATUS, GATEWAY_WIRING, POLL_ROUNDS, REGISTER_FRAMES
 from meterflow.sources.tables import Tables
+from meterflow.streaming import jobs
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -33,6 +37,7 @@ CASES = [
     (I.round_overruns, I.ROUND_OVERRUNS_SQL),
     (I.decode_registers, I.DECODE_REGISTERS_SQL),
     (I.compare_word_order, I.COMPARE_WORD_ORDER_SQL),
+    (I.gateway_connection_status, I.GATEWAY_CONNECTION_STATUS_SQL),
 ]
 
 
@@ -104,13 +109,46 @@ def test_short_frame_decodes_to_null(spark):
     assert df.select(decode_float(df.words, 0, "ABCD").alias("v")).first().v is None
 
 
-def test_status_from_attempts(spark):
-    from meterflow.operators.health import status_from_attempts
-    attempts = spark.createDataFrame([(_utc(0, 0), 1, "G1", None), (_utc(0, 1), 2, "G1", "connect timeout")],
-                                     "time timestamp, round_id long, gateway string, error string")
-    rows = status_from_attempts(attempts).orderBy("time").collect()
-    assert [(r.gateway_name, r.connection_type, r.is_connected, r.error_message) for r in rows] == [
-        ("G1", "modbus", True, None), ("G1", "modbus", False, "connect timeout")]
+def test_connection_status_of_polled_gateways(spark):
+    # Made up: G2 answers once, G3 only through an unwired meter, G4 never; X is not wired at all.
+    rounds = spark.createDataFrame([(1, "C1", _utc(0, 0), None, False), (2, "C1", _utc(0, 1), None, False), (3, "C1", _utc(0, 2), None, True),
+                                    (4, "C2", _utc(0, 3), None, False)], POLL_ROUNDS)
+    wiring = spark.createDataFrame([(g, "water", [(1, "W", "w")]) for g in ("G1", "G2", "G3", "G4")], GATEWAY_WIRING)
+    frames = [(1, "G1"), (1, "G1"), (2, "G1"), (2, "G2"), (4, "G3"), (1, "X"), (9, "G4")]
+    frames = spark.createDataFrame([(_utc(5, 0), r, g, 7, None, "no words", _utc(5, 0)) for r, g in frames], REGISTER_FRAMES)
+    rows = connection_status(rounds, frames, wiring).collect()
+    assert sorted((r.round_id, r.gateway_name, r.is_connected) for r in rows) == [
+        (1, "G1", True), (1, "G2", False), (2, "G1", True), (2, "G2", True), (4, "G3", True)]
+    assert all(r.connection_type == "modbus" and (r.error_message is None) == r.is_connected for r in rows)
+
+
+def test_live_alert_reports_a_collector_that_falls_silent(spark, tmp_path):
+    # The newest heartbeat is ten minutes old, no more rows arrive, and the queries have no end.
+    now = dt.datetime.now(dt.timezone.utc)
+    ago = [now - dt.timedelta(minutes=m) for m in (11, 10)]
+    spark.createDataFrame([(1, "silent", *ago, False), (2, "well", now, now, False)], POLL_ROUNDS).write.parquet(str(tmp_path / "rounds"))
+    spark.createDataFrame([(now, "G1", "modbus", True, None)], GATEWAY_STATUS).write.parquet(str(tmp_path / "status"))
+
+    def watch(until):
+        tables = [jobs.file_stream(spark, str(tmp_path / n), s) for n, s in (("rounds", POLL_ROUNDS), ("status", GATEWAY_STATUS))]
+        queries = jobs.start_live_alerts(*tables, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), ago[1], "1 second", interval="1 second")
+        try:
+            deadline = time.monotonic() + 90
+            while not until(queries) and time.monotonic() < deadline:
+                time.sleep(1)
+            assert all(q.isActive for q in queries)
+        finally:
+            for query in queries:
+                query.stop()
+        return jobs.read_notifications(spark, str(tmp_path / "sink")).collect()
+
+    def written(_):
+        return any((tmp_path / "sink" / "collector_heartbeat").glob("*.parquet")) and jobs.read_notifications(
+            spark, str(tmp_path / "sink")).count() > 0
+
+    (first,) = watch(written)
+    assert (first.alert, first.fired, first.resolved) == ("collector_heartbeat", ["silent"], []) and first.tick < now
+    assert watch(lambda queries: all((q.lastProgress or {}).get("batchId", 0) > 3 for q in queries)) == [first]  # nothing twice after a restart
 
 
 def _uptime_inputs(spark):
