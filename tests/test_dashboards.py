@@ -135,7 +135,7 @@ def test_refresh_replaces_only_window_buckets(spark, tmp_path):
 
 def test_refresh_reads_only_the_dates_of_its_window(spark, tmp_path):
     row = "'E-1' AS meter_id, 1d AS power_kw, 1d AS voltage, 1d AS current_a, 1d AS power_factor"
-    days = spark.range(10).selectExpr("timestamp_micros(id * 86400000000 + 32400000000) AS time", row, "date_from_unix_date(int(id)) AS date")
+    days = spark.range(10).selectExpr("timestamp_micros(id * 86400000000 + 32400000000) AS time", *row.split(", "), "date_from_unix_date(int(id)) AS date")
     days.write.partitionBy("date").parquet(str(tmp_path / "power_readings.parquet"))
     # A file that is no Parquet, made for this test: whoever reads its date fails.
     (tmp_path / "power_readings.parquet" / "date=1970-01-02" / "part-broken.parquet").write_text("broken")

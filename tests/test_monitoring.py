@@ -147,7 +147,7 @@ def test_live_alert_reports_a_collector_that_falls_silent(spark, tmp_path):
             spark, str(tmp_path / "sink")).count() > 0
 
     (first,) = watch(written)
-    assert (first.alert, first.fired, first.resolved) == ("collector_heartbeat", ["silent"], []) and first.tick < now
+    assert (first.alert, first.fired, first.resolved) == ("collector_heartbeat", ["silent"], []) and first.tick < now.replace(tzinfo=None)
     assert watch(lambda queries: all((q.lastProgress or {}).get("batchId", 0) > 3 for q in queries)) == [first]  # nothing twice after a restart
 
 
