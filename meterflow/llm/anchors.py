@@ -37,8 +37,8 @@ COMPARED = 2_000_000
 # Snippets that a resolver gets at once, unless one anchor has more; small blocks stay in the cache too.
 BLOCK = 4_000
 
-# Two hashes of 64 bits stand for the surroundings of an anchor, so that they tell texts apart even where all share one anchor.
-ROWS = "key int, context long, context2 long, doc long, tag int, start int, end int"
+# Hashes of 96 bits stand for the surroundings of an anchor, enough to tell them apart even if a whole corpus shares one anchor.
+ROWS = "key int, context long, context2 int, doc long, tag int, start int, end int"
 MARKS = "doc long, tag int, start int, end int"
 NAMES = [part.split()[0] for part in ROWS.split(", ")]
 PLACE = [part.split()[0] for part in MARKS.split(", ")]
@@ -108,8 +108,8 @@ def _anchors(symbols: np.ndarray, passage: Passage) -> tuple[np.ndarray, np.ndar
     chosen = _sliding(least, width, np.maximum) == grams[passage.before:len(grams) - passage.before]
     at = np.nonzero(chosen)[0] + passage.before
     at = at[grams[at] != np.uint64(0xFFFFFFFFFFFFFFFF)]
-    around = [gram_hashes(symbols, passage.length + passage.before, base)[at - passage.before].view(np.int64) for base in (BASE, BASE2)]
-    return at, grams[at].astype(np.uint32).view(np.int32), around
+    first, second = (gram_hashes(symbols, passage.length + passage.before, base)[at - passage.before] for base in (BASE, BASE2))
+    return at, grams[at].astype(np.uint32).view(np.int32), [first.view(np.int64), second.astype(np.uint32).view(np.int32)]
 
 
 def split_symbols(text: bytes, passage: Passage, hashes: WordHashes) -> np.ndarray:
@@ -148,7 +148,7 @@ def _find(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         rows["end"] = np.where(later, np.minimum(rows["start"] + passage.length, size), -1).astype(np.int32)
         rows["start"] = np.where(later, np.maximum(rows["start"] - passage.before, 0), rows["start"]).astype(np.int32)
         rows["key"] = np.where(later, _mixed(rows["doc"].view(np.uint64)).astype(np.uint32).view(np.int32), rows["key"])
-        rows["context"], rows["context2"] = (np.where(later, 0, rows[n]) for n in ("context", "context2"))
+        rows["context"], rows["context2"] = (np.where(later, 0, rows[n]).astype(rows[n].dtype) for n in ("context", "context2"))
         for at in range(0, len(size), 200_000):
             yield _batch({n: v[at:at + 200_000] for n, v in rows.items()}, NAMES)
 
