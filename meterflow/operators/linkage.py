@@ -24,6 +24,7 @@ from meterflow.functions.text import trimmed
 UNIT_CAPTIONS = ("Power", "PF")
 MIN_SCORE = 0.5
 REACH = 10.0  # percent of the layout: how far around a caption the search for its box begins
+CELL_BOXES = 16  # boxes in the densest cell of the first search, about
 LINK_TEMPLATE = "/d/meter-detail?var-meter={meter_id}"
 
 
@@ -89,6 +90,13 @@ def _near_places(captions: DataFrame, free: DataFrame, reach: float) -> DataFram
         "distance", F.hypot(F.col("x") - F.col("lx"), F.col("y") - F.col("ly"))).where(F.col("distance") <= reach)
 
 
+def first_reach(free: DataFrame) -> float:
+    """How far the search looks at first: less where boxes are dense, so that pairs grow with the boxes, not with their square."""
+    cell = [F.floor(F.col(c) / REACH) for c in ("x", "y")]
+    densest = free.groupBy("layout_id", *cell).count().agg(F.max("count")).first()[0] or 0
+    return REACH / max(1.0, (densest / CELL_BOXES) ** 0.5)
+
+
 def match_by_distance(meters: DataFrame, labels: DataFrame, matched: DataFrame) -> DataFrame:
     """Links (layout_id, meter_id, element, text, distance) from repeated labels left over to the nearest meter left over.
 
@@ -103,7 +111,7 @@ def match_by_distance(meters: DataFrame, labels: DataFrame, matched: DataFrame)
                 .select("layout_id", "element", "text", F.col("x").alias("lx"), F.col("y").alias("ly")).checkpoint())
     free = (meters.where(placed("x", "y")).join(matched, ["layout_id", "meter_id"], "left_anti")
             .select("layout_id", "meter_id", "x", "y").checkpoint())
-    links, reach = None, REACH
+    links, reach = None, first_reach(free)
     while not captions.join(free, "layout_id", "left_semi").isEmpty():
         # Whatever lies beyond the reach is further away, so the best choices within it are final.
         found = _best_for_both(_near_places(captions, free, reach), "distance").select(

@@ -85,3 +85,13 @@ def test_repeated_texts_pair_in_reading_order(spark):
     registry = spark.createDataFrame([(m, "electricity", None, "G", "z", False, "Pump", "{}", None) for m in "AB"], METER_REGISTRY)
     found = LK.match_by_text(LK.boxed_meters(elements, registry), LK.text_labels(elements))
     assert {(r.meter_id, r.element) for r in found.collect()} == {("B", "label 0"), ("A", "label 1")}
+
+
+def test_pairs_grow_with_the_elements(spark):
+    rng, pairs = random.Random(8), []
+    for n in (1_000, 10_000):
+        places = [[("L", f"{i}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(n)] for _ in range(2)]
+        free = spark.createDataFrame(places[0], "layout_id string, meter_id string, x double, y double")
+        captions = spark.createDataFrame(places[1], "layout_id string, element string, lx double, ly double")
+        pairs.append(LK._near_places(captions, free, LK.first_reach(free)).count())
+    assert 5 < pairs[1] / pairs[0] < 20
