@@ -7,11 +7,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.functions.timefns import DAY_US, parse_instant, utc_date
 from meterflow.operators import history as HI
 from meterflow.operators import registry as RG
 from meterflow.operators.balance import daily_counter_use
+from meterflow.operators.rollups import ROLLUP_SOURCE, hourly_rollup
+from meterflow.plans.rollups import write_rollup
 from meterflow.plans.sqltext import trim, utc
 from meterflow.schemas import HISTORY_TABLES, TABLES
 from meterflow.session import fresh_dir, run_concurrently
@@ -228,6 +231,53 @@ def daily_use_sql(as_of: str, days: int) -> str:
             f"FROM ({steps}) GROUP BY 1, 2, 3")
 
 
+# Tables that move between sites, with the rollup made from each.
+MOVED_TABLES = {source: rollup for rollup, (source, _) in ROLLUP_SOURCE.items()} | {"gateway_status": None, "poll_rounds": None}
+
+
+def _site_rows(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A table of a site's store, with its time in ``time`` as well."""
+    fields = [*TABLES[name].fields, *[T.StructField("time", T.TimestampType())] * ("time" not in TABLES[name].names)]
+    return read_stored(spark, store, name, T.StructType(fields), settle=name in HISTORY_TABLES)
+
+
+def migrate_site(spark: SparkSession, old_store: str, new_store: str, registry: DataFrame) -> DataFrame:
+    """Move an old site's history into the store of a site that already collects, and bring its hourly rollups up to date.
+
+    Of each table only rows before the earliest one of the new site move, so nothing is
+    doubled and a second run moves nothing; into an empty table nothing moves. Readings of meters that
+    ``registry`` lacks go to a table of rejected rows instead. All tables of the new site change at once.
+    Rollups are stored under ``rollups``. Returns one row of counts and times per table.
+    """
+    def select(name: str) -> tuple[DataFrame, DataFrame, dt.datetime | None]:
+        old, cutoff = _site_rows(spark, old_store, name), HI.earliest_time(_site_rows(spark, new_store, name))
+        rows = old.where(F.col("time") < F.lit(cutoff)) if cutoff else old.limit(0)
+        if name not in HISTORY_TABLES:
+            return rows, rows.limit(0), cutoff
+        known, rejected = RG.split_orphans(rows, registry)
+        columns = [*TABLES[name].names, F.lit(None).cast("timestamp").alias("received_at")]
+        return known.select(*columns), rejected.select(*columns), cutoff
+
+    def move(name: str) -> tuple[DataFrame, tuple]:
+        known, rejected, cutoff = select(name)
+        moved = write_partitions(known, new_store, name, f"moved-{digest(known)}", False)
+        left = write_partitions(rejected, new_store, f"{name}_rejected", f"rejected-{digest(rejected)}", False)
+        counts = [part.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0] for part in (moved, left)]
+        return moved.union(left), (name, cutoff, *counts)
+
+    def after(name: str, cutoff: dt.datetime | None, moved: int, rejected: int) -> tuple:
+        rows, rollup = _site_rows(spark, new_store, name), MOVED_TABLES[name]
+        total = rows.agg(F.count("*"), F.min("time"), F.max("time")).first()
+        hours = write_rollup(hourly_rollup(rows, rollup), os.path.join(new_store, "rollups", rollup)).count() if rollup else None
+        return name, cutoff, moved, rejected, *total, hours
+
+    found = run_concurrently([lambda n=name: move(n) for name in MOVED_TABLES])
+    record(new_store, _union([entries for entries, _ in found]))
+    schema = ("table_name string, cutoff timestamp, rows_moved bigint, rows_rejected bigint, rows_after bigint, min_time timestamp, "
+              "max_time timestamp, rollup_rows bigint")
+    return spark.createDataFrame(run_concurrently([lambda c=counts: after(*c) for _, counts in found]), schema)
+
+
 def compact_readings(spark: SparkSession, store_dir: str, as_of: str = "2025-03-09T22:00:00Z") -> DataFrame:
     """Merge the files of every closed UTC date of a store's history tables; open dates stay as they are.
 

@@ -88,6 +88,23 @@ def test_archived_use_outlives_its_readings(spark, odd):
         assert Tables(spark, store).energy_counters.agg({"time": "min"}).first()[0].date() == dt.date(2025, 3, 10 - days)
 
 
+def test_a_second_migration_moves_nothing(spark, odd, tmp_path):
+    t, old, new = Tables(spark, odd), str(tmp_path / "old"), str(tmp_path / "new")
+    for name in MT.MOVED_TABLES:
+        time = "started_at" if name == "poll_rounds" else "time"
+        load_history(t[name], old, name)
+        if name != "steam_readings":  # the new site has none yet
+            load_history(t[name].where(F.col(time) >= F.lit("2025-03-08").cast("timestamp")), new, name)
+    first, second = ({r.table_name: r for r in MT.migrate_site(spark, old, new, t.meter_registry).collect()} for _ in range(2))
+    assert first["power_readings"].rows_moved > 0 and first["power_readings"].rows_rejected > 0
+    assert first["steam_readings"].cutoff is None and first["steam_readings"].rows_after == 0
+    for name, r in second.items():
+        assert (r.rows_moved, r.rows_after, r.rollup_rows) == (0, first[name].rows_after, first[name].rollup_rows)
+    known = t.energy_counters.join(t.meter_registry, "meter_id", "left_semi").select(*t.energy_counters.columns)
+    stored = Tables(spark, new).energy_counters.join(t.meter_registry, "meter_id", "left_semi").select(*known.columns)
+    assert rows_of_spark(stored) == rows_of_spark(known)
+
+
 def test_merged_readings_need_no_shuffle(spark, odd, tmp_path):
     store, frames = str(tmp_path / "store"), Tables(spark, odd).register_frames
     for i in range(2):
