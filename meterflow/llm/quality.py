@@ -20,15 +20,23 @@ from meterflow.llm.words import SPACE_RUN, gram_hashes, space_words
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+# Letters with the marks that belong to them, so that scripts with vowel signs count in full.
+LETTERS = r"[\p{L}\p{M}]+"
+CAPITALS = r"\p{Lu}+"
+TRAILING_LINE = r"(?md)(?:\.\.\.|\u2026)[ \t\r]*$"
+BULLET_LINE = r"(?md)^[ \t]*[-*\u2022\u25CF\u2023][ \t]+[^ \t\r\n]"
+
 # Rule names in bit order. New rules are appended, so stored ledgers stay valid.
-RULES = ("too_short", "repeated_words", "symbols", "word_length", "repeated_lines")
+RULES = ("too_short", "repeated_words", "symbols", "word_length", "repeated_lines",
+         "few_letters", "capitals", "trailing_lines", "bullet_lines")
 
 # Which rules reject, by policy version.
 POLICIES = {
     1: ("too_short", "repeated_words"),
-    2: RULES,
+    2: ("too_short", "repeated_words", "symbols", "word_length", "repeated_lines"),
+    3: RULES,
 }
-LATEST_POLICY = 2
+LATEST_POLICY = 3
 
 
 def _failures() -> dict[str, Column]:
@@ -39,9 +47,18 @@ def _failures() -> dict[str, Column]:
         "symbols": 100 * F.col("n_symbols") > 25 * n,
         "word_length": (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 15 * n),
         "repeated_lines": 100 * F.col("n_dup_lines") > 40 * lines,
+        "few_letters": 100 * F.col("n_letters") < 50 * F.col("word_chars"),
+        "capitals": 100 * F.col("n_capitals") > 50 * F.col("n_letters"),
+        "trailing_lines": 100 * F.col("n_trailing_lines") > 30 * lines,
+        "bullet_lines": 100 * F.col("n_bullet_lines") > 90 * lines,
     }
 
 
+def _characters(pattern: str) -> Column:
+    """How many characters of ``body`` the matches of a pattern hold."""
+    return (F.length("body") - F.length(F.regexp_replace("body", pattern, ""))).cast("long")
+
+
 def _repeat_words(windows: Column, ranked: Column, starts: Column) -> tuple[Column, Column, Column]:
     """Three steps from window hashes to the number of words inside repeated windows."""
     has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
@@ -61,8 +78,10 @@ def quality_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Measurements are ``n_words``, ``word_chars`` (code points inside words),
     ``n_symbols``, ``n_lines`` (lines that hold a word), ``n_dup_lines`` (those
-    equal to an earlier line) and ``n_repeat_words`` (words inside windows of
-    eight words that the text holds more than once).
+    equal to an earlier line), ``n_letters`` and ``n_capitals`` (code points),
+    ``n_trailing_lines`` (lines that end in an ellipsis), ``n_bullet_lines`` and
+    ``n_repeat_words`` (words inside windows of eight words that the text holds
+    more than once).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     split = documents.select(F.struct("*").alias("document"), body.alias("body"), space_words(body).alias("words"))
@@ -71,16 +90,21 @@ def quality_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
         "document",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("body", SPACE_RUN, "")).cast("long").alias("word_chars"),
-        (F.length("body") - F.length(F.regexp_replace("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        _characters(SYMBOLS).alias("n_symbols"),
+        _characters(LETTERS).alias("n_letters"),
+        _characters(CAPITALS).alias("n_capitals"),
+        F.regexp_count("body", F.lit(TRAILING_LINE)).cast("long").alias("n_trailing_lines"),
+        F.regexp_count("body", F.lit(BULLET_LINE)).cast("long").alias("n_bullet_lines"),
         lines.alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    windows = counted.select("document", "n_words", "word_chars", "n_symbols",
+    counts = ["document", "n_words", "word_chars", "n_symbols", "n_letters", "n_capitals", "n_trailing_lines", "n_bullet_lines"]
+    windows = counted.select(*counts,
                              F.size("lines").cast("long").alias("n_lines"),
                              (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                              gram_hashes(F.col("hashes"), REPEAT_WINDOW).alias("windows"))
     in_order, found, total = _repeat_words(F.col("windows"), F.col("ranked"), F.col("starts"))
-    kept = ["document", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
+    kept = [*counts, "n_lines", "n_dup_lines"]
     measured = (windows.select(*kept, in_order.alias("ranked"))
                 .select(*kept, found.alias("starts"))
                 .select(*kept, total.alias("n_repeat_words")))

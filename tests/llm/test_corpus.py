@@ -15,7 +15,7 @@ from meterflow.llm.components import connected_components
 from meterflow.llm.decontamination import contamination
 from meterflow.llm.jobs import read_vocabulary
 from meterflow.llm.lengths import length_at_quantile, length_histogram
-from meterflow.llm.quality import policy_ablation, quality_ledger
+from meterflow.llm.quality import LATEST_POLICY, POLICIES, RULES, policy_ablation, policy_bits, quality_ledger
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.substrings import without_repeated_passages
 from meterflow.llm.suffixes import without_repeated_strings
@@ -95,6 +95,25 @@ def test_quality(docs, none):
     assert quality_ledger(none).count() == 0
 
 
+def test_quality_of_letters_and_lines(spark):
+    # Made-up texts on both sides of each threshold.
+    texts = {
+        "few_letters": ("abc 12345 ", "abcde 12345"),
+        "capitals": ("ABCÉ xyz", "ABC xyz"),
+        "trailing_lines": ("more...\nand so on\u2026 \n\nend", "one...\ntwo\nthree\nfour ... five"),
+        "bullet_lines": ("- one\n \n  * two\n\u2022 three", "- one\n-two\n* three"),
+    }
+    rows = [(rule, bad, text) for rule, pair in texts.items() for bad, text in zip((True, False), pair)]
+    rows += [(rule, False, text) for rule in texts for text in (None, "", " \n\t", "\u0915\u093f\u0924\u093e\u092c")]
+    for r in quality_ledger(spark.createDataFrame(rows, "rule string, bad boolean, text string")).collect():
+        assert bool(r.failed >> RULES.index(r.document.rule) & 1) == r.document.bad, r.document
+
+
+def test_quality_policies_only_grow(spark):
+    assert all(set(POLICIES[v]) <= set(POLICIES[v + 1]) for v in POLICIES if v + 1 in POLICIES)
+    assert policy_bits(1) == 0b11 and policy_bits(LATEST_POLICY) == (1 << len(RULES)) - 1
+
+
 def test_contamination_with_short_and_odd_items(spark, docs, none):
     texts = dict(made_up_texts())
     items = [(1, " ".join(texts[2].split()[3:16])), (2, "Ab, AB"), (2, "ab ab"), (3, None), (4, "..."), (5, "no such words")]
