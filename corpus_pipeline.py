@@ -40,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaked = contamination(docs, read(spark, sf_dir, "benchmark")).select(F.col("content").alias("_content")).distinct()
+    # Stored, so that its size is known: a small table is broadcast and no text is shuffled.
+    leaked = stored(contamination(docs, read(spark, sf_dir, "benchmark")).select(F.col("content").alias("_content")).distinct(), "leaked")
     return docs.withColumn("_content", content_key(F.col("text"))).join(leaked, "_content", "left_anti").drop("_content")
 
 

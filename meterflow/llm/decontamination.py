@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.store import stored
 from meterflow.llm.words import content_key, gram_hashes, lower_ascii, tokens
 
 WINDOW = 10
@@ -87,13 +88,17 @@ def leaked_windows(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         marks = words.select("content", F.lit(0).cast("long").alias("mark")).where(F.lit(False))
     marks = marks.select("content", F.col("mark").bitwiseAND(F.lit(~POSITION)).alias("hash"),
                          F.col("mark").bitwiseAND(F.lit(POSITION)).cast("int").alias("position"))
-    candidates = (marks.join(index, "hash").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0")
-                  .groupBy("content").agg(F.collect_set(F.struct("start", "size", "window")).alias("candidates")))
-    texts = documents.select(content_key(F.col("text")).alias("content"), "text").join(candidates, "content")
+    candidates = stored(marks.join(index, "hash").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0")
+                        .groupBy("content").agg(F.collect_set(F.struct("start", "size", "window")).alias("candidates")), "candidates")
+    # Few texts are candidates. Their keys alone, in a table of known size, can be broadcast further than all that is
+    # known of them, and then no other text is shuffled; equal texts are combined before.
+    asked = stored(candidates.select("content"), "candidate-keys")
+    texts = (documents.select(content_key(F.col("text")).alias("content"), "text").join(asked, "content", "left_semi")
+             .dropDuplicates(["content"]).join(candidates, "content"))
     split = texts.select("content", "candidates", tokens(lower_ascii(F.col("text"))).alias("words"))
     same = F.filter("candidates", lambda c: (c["start"] + c["size"] <= F.size("words"))
                     & (_window_text(F.col("words"), c["start"], c["size"]) == c["window"]))
-    # The filter stands above the aggregation: pushed further down, it would split the text again for every candidate.
+    # The filter stands above an aggregation: pushed further down, it would split the text again for every candidate.
     hits = split.select("content", F.array_sort(same).alias("hits")).dropDuplicates(["content"]).where(F.size("hits") > 0)
     return hits, windows.select("window", "item_id").distinct()
 
