@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterflow.functions.timefns import HOUR_US, bucket_start, floor_micros, utc_date
 from meterflow.operators import frames as FR
@@ -58,8 +58,11 @@ def start_frame_ingest(frames: DataFrame, wiring: DataFrame, register_map: DataF
 
 
 def _store_batch(rows: DataFrame, path: str, batch: int | str, by: str = "date") -> None:
-    """Write rows under their date and the name of the batch; a repeated batch replaces only itself."""
-    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows under their date and the name of the batch; a repeated batch replaces only itself.
+
+    Rows of one date are brought together first, so that files follow the amount of rows, not the number of tasks.
+    """
+    (rows.withColumn("batch", F.lit(batch)).hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by, "batch").parquet(path))
 
 
@@ -69,8 +72,9 @@ def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str,
 
     Each micro-batch stores its raw rows by hour, then recomputes the hours it touched from
     what is stored for them. No other hour is listed or read, so the work of a batch does not
-    grow with the age of the store. The stream holds no state; raw hours that no late row
-    can reach any more may be expired by the storage's own rules.
+    grow with the age of the store. The figures are aggregated from the stored hours directly;
+    only aggregates are joined, so a large backlog is not sorted. The stream holds no state;
+    raw hours that no late row can reach any more may be expired by the storage's own rules.
 
     Batches are named by their rows, so a stream that begins again without its checkpoint
     replaces nothing. :func:`read_rollup` returns the newest figures of each hour and meter.
@@ -86,13 +90,12 @@ def start_rollup(raw: DataFrame, name: str, store_dir: str, checkpoint_dir: str,
         hour = (floor_micros("time", HOUR_US) / HOUR_US).cast("long")
         _store_batch(batch.withColumn("hour", hour), raw_path, delivery, "hour")
         bucket = bucket_start("time", "1 hour").alias("bucket")
-        touched = batch.select("meter_id", bucket).distinct()
-        stored = batch.sparkSession.read.schema(batch.schema).option("basePath", raw_path).parquet(
+        schema = StructType([*batch.schema.fields, StructField("batch", StringType())])
+        stored = batch.sparkSession.read.schema(schema).option("basePath", raw_path).parquet(
             *[os.path.join(raw_path, f"hour={'__HIVE_DEFAULT_PARTITION__' if h is None else h}") for h in hours])
-        affected = stored.select(*batch.columns, bucket).join(touched, ["meter_id", "bucket"], "left_semi").select(*batch.columns)
         # Stored rows only become more, so the figures made from most rows are the newest.
-        rows = affected.groupBy("meter_id", bucket).agg(F.count("*").alias("n_rows"))
-        figures = hourly_rollup(affected, name).join(rows, ["meter_id", "bucket"])
+        rows = stored.groupBy(bucket, "meter_id").agg(F.count("*").alias("n_rows"), F.max(F.col("batch") == delivery).alias("touched"))
+        figures = hourly_rollup(stored.select(*batch.columns), name).join(rows.where("touched").drop("touched"), ["bucket", "meter_id"])
         _store_batch(figures.withColumn("date", utc_date("bucket")), rollup_path, delivery)
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)

@@ -145,6 +145,16 @@ def test_refresh_reads_only_the_dates_of_its_window(spark, tmp_path):
     assert [r.bucket.day for r in RP.refresh_stored_rollup(spark, str(tmp_path), path, "1970-01-05T12:00:00Z").collect()] == [5]
 
 
+def test_streamed_rollup_stores_few_files(spark, tmp_path):
+    # Every landed file has rows of all three hours.
+    time = "timestamp_micros(id % 3 * 3600000000 + id * 1000) AS time"
+    spark.range(0, 600, 1, 6).selectExpr(time, "'W' AS meter_id", "double(id) AS flow_rate_m3h").write.parquet(str(tmp_path / "landing" / "a"))
+    raw = jobs.file_stream(spark, str(tmp_path / "landing" / "*"), TABLES["water_readings"])
+    jobs.start_rollup(raw, "hourly_water", str(tmp_path), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert sorted(r.max_flow for r in jobs.read_rollup(spark, str(tmp_path), "hourly_water").collect()) == [597, 598, 599]
+    assert len(list((tmp_path / "raw" / "hourly_water").glob("hour=*/batch=*/*.parquet"))) == 3
+
+
 def test_streamed_rollup_reads_only_touched_hours(spark, tmp_path):
     def deliver(name, *hours):
         rows = [(dt.datetime(2025, 3, 9, h, m, tzinfo=dt.timezone.utc), "W", float(m)) for h, m in hours]
